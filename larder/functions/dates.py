@@ -58,15 +58,25 @@ ISO_DATE_TIME = (r"^\d{4}-\d{2}-\d{2}"
                  r"([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
 
 
+def iso_utc_timestamp(text: Column) -> Column:
+    """ISO 8601 date or date-time text as a UTC TIMESTAMP_NTZ (a date alone is midnight, no zone
+    means UTC, an offset is applied); NULL for anything else. Needs a UTC session time zone."""
+    t = F.trim(text)
+    date_only = F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))
+    normalised = F.regexp_replace(F.regexp_replace(t, " ", "T"), "Z$", "+00:00")
+    fraction = F.regexp_extract(normalised, r"\.(\d+)", 1)
+    # Pad or cut the fraction to microseconds so one pattern fits every precision.
+    fixed = F.when(fraction != "", F.regexp_replace(
+        normalised, r"\.\d+", F.concat(F.lit("."), F.rpad(fraction, 6, "0").substr(1, 6))))
+    with_time = F.try_to_timestamp(F.coalesce(fixed, normalised),
+                                   F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS][XXX][XX][X]"))
+    ts = F.when(F.length(t) == 10, date_only).otherwise(with_time)
+    return F.when(t.rlike(ISO_DATE_TIME), ts.cast("timestamp_ntz"))
+
+
 def iso_utc_day(text: Column) -> Column:
     """UTC day of ISO 8601 date or date-time text (no zone means UTC); NULL for anything else."""
-    t = F.trim(text)
-    date_only = F.try_to_date(t, "yyyy-MM-dd")
-    with_time = F.to_date(F.try_to_timestamp(
-        F.regexp_replace(F.regexp_replace(t, " ", "T"), "Z$", "+00:00"),
-        F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS][.SSS][XXX][XX][X]")))
-    return F.when(t.rlike(ISO_DATE_TIME),
-                  F.when(F.length(t) == 10, date_only).otherwise(with_time))
+    return F.to_date(iso_utc_timestamp(text))
 
 
 def iso_date(text: Column) -> Column:
