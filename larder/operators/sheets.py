@@ -43,10 +43,12 @@ def screen_files(files: DataFrame, sheet_rows: DataFrame, max_bytes: int = PRODU
     """Accept or reject each uploaded file: ``wrong_type`` (not .xlsx/.xls), ``too_large`` (product
     files above ``max_bytes``; sales files have no cap), ``unreadable`` (no decoded rows),
     ``no_data`` (no data row with a value), else ``ok``; with its number of data rows."""
-    rows = distinct_rows(sheet_rows)
-    per_file = rows.groupBy("file").agg(
+    # Repeated copies of a row are identical, so counting distinct row numbers ignores them
+    # without moving the cell arrays through a de-duplication.
+    per_file = sheet_rows.groupBy("file").agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.count_if((F.col("sheet_row") > 1) & _has_value(F.col("cells"))).alias("data_rows"))
+        F.count_distinct(F.when((F.col("sheet_row") > 1) & _has_value(F.col("cells")),
+                                F.col("sheet_row"))).alias("data_rows"))
     j = files.join(per_file, "file", "left")
     status = (F.when(~F.lower(F.col("file")).rlike(r"\.xlsx?$"), "wrong_type")
               .when((F.col("kind") == "products") & (F.col("size_bytes") > max_bytes), "too_large")
@@ -61,9 +63,12 @@ def _rows_of_kind(files: DataFrame, sheet_rows: DataFrame, kind: str) -> DataFra
     return distinct_rows(sheet_rows).join(files.where(F.col("kind") == kind).select("file"), "file", "left_semi")
 
 
-def _with_header(rows: DataFrame) -> DataFrame:
-    """Data rows (``sheet_row > 1``) with their file's header cells as ``header``."""
-    header = rows.where(F.col("sheet_row") == 1).select("file", F.col("cells").alias("header"))
+def _with_header(rows: DataFrame, header_cols=None) -> DataFrame:
+    """Data rows (``sheet_row > 1``) with columns derived once per file from its header row
+    (``header_cols`` maps names to expressions over ``cells``; default: the raw ``header``)."""
+    header_cols = header_cols or {"header": F.col("cells")}
+    header = rows.where(F.col("sheet_row") == 1).select(
+        "file", *(expr.alias(name) for name, expr in header_cols.items()))
     return rows.where(F.col("sheet_row") > 1).join(header, "file")
 
 
@@ -77,19 +82,17 @@ def normalize_product_rows(files: DataFrame, sheet_rows: DataFrame) -> DataFrame
     maps each normalised header to the cell in its column. Blank headers are dropped without
     shifting other columns, empty cells are left out, rows without any field are dropped, and
     when two headers normalise alike the rightmost non-empty cell wins."""
-    rows = _with_header(_rows_of_kind(files, sheet_rows, "products"))
-    keys = F.transform(F.col("header"), lambda h: normalise_header(h["text"]))
+    keys = F.transform(F.col("cells"), lambda h: normalise_header(h["text"]))
+    rows = _with_header(_rows_of_kind(files, sheet_rows, "products"), {"keys": keys})
     entries = F.filter(
-        F.transform(F.col("cells"), lambda c, i: F.struct(F.try_element_at(keys, i + 1).alias("key"),
+        F.transform(F.col("cells"), lambda c, i: F.struct(F.try_element_at(F.col("keys"), i + 1).alias("key"),
                                                           c.alias("value"))),
         lambda e: e["value"].isNotNull() & e["key"].isNotNull() & (e["key"] != ""))
-    # Keep an entry only if no later entry has the same key: the rightmost cell wins.
-    last_wins = F.filter(entries, lambda e, i: ~F.exists(
-        F.slice(entries, i + 2, F.greatest(F.size(entries) - i - 1, F.lit(0))),
-        lambda later: later["key"] == e["key"]))
-    return (rows.select("file", "sheet_row", last_wins.alias("_e"))
-            .where(F.size("_e") > 0)
-            .select("file", "sheet_row", F.map_from_entries("_e").alias("fields")))
+    staged = rows.select("file", "sheet_row", entries.alias("_e")).where(F.size("_e") > 0)
+    staged = staged.withColumn("_rk", F.reverse(F.transform("_e", lambda e: e["key"])))
+    # Keep an entry only where its key occurs last: the rightmost cell wins.
+    last_wins = F.filter("_e", lambda e, i: F.size("_e") - F.array_position(F.col("_rk"), e["key"]) == i)
+    return staged.select("file", "sheet_row", F.map_from_entries(last_wins).alias("fields"))
 
 
 def _is_number(cell: Column) -> Column:
@@ -177,12 +180,15 @@ def resolve_sale_aliases(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Sales sheet data rows read through the header alias lists (exact header text): each field
     is the first truthy cell among its aliases. ``date_kind`` is the kind of the chosen date cell.
     Rows without any value are dropped."""
-    rows = _with_header(_rows_of_kind(files, sheet_rows, "sales")).where(_has_value(F.col("cells")))
-    header_text = F.transform(F.col("header"), lambda h: h["text"])
+    header_text = F.transform(F.col("cells"), lambda h: h["text"])
+    # Column positions of every alias, found once per file on its header row.
+    positions = {f"_p_{a}": F.array_position(header_text, a).cast("int")
+                 for aliases in SALE_ALIASES.values() for a in aliases}
+    rows = _with_header(_rows_of_kind(files, sheet_rows, "sales"), positions).where(_has_value(F.col("cells")))
     chosen = {}
     for fld, aliases in SALE_ALIASES.items():
-        positions = [F.array_position(header_text, a).cast("int") for a in aliases]
-        candidates = [F.when(p > 0, F.try_element_at(F.col("cells"), p)) for p in positions]
+        candidates = [F.when(F.col(f"_p_{a}") > 0, F.try_element_at(F.col("cells"), F.col(f"_p_{a}")))
+                      for a in aliases]
         pick = None
         for c in reversed(candidates):
             pick = F.when(_truthy(c), c) if pick is None else F.when(_truthy(c), c).otherwise(pick)
