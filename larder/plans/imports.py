@@ -18,6 +18,7 @@ from larder.functions.money import MONEY
 from larder.operators import maintenance, posting, sheets
 from larder.operators.purchasing import record_bulk_purchases
 from larder.operators.scans import global_prefix, max_or_zero
+from larder.plans import defaults as D
 from larder.sources.tables import Tables
 
 # Product import chain
@@ -230,3 +231,20 @@ def rename_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """Patches that would rename a product to another product's name."""
     t = Tables(spark, location)
     return maintenance.rename_conflicts(t.product_patches, t.products)
+
+
+def add_products(spark: SparkSession, location: str, entries: DataFrame, as_of=None) -> DataFrame:
+    """Products added by hand (``entries``: ``seq`` plus product columns): the added products with
+    the id of the manual purchase recorded for each, and refused entries with their reason."""
+    from larder.operators.maintenance import add_products as add
+    t = Tables(spark, location)
+    res = add(t.products, entries, as_of or D.AS_OF, max_or_zero(t.stock_purchases, "purchase_id"),
+              max_or_zero(t.stock_purchase_items, "purchase_item_id"))
+    with_purchase = res.added.join(res.purchase_items.select("product_id", "purchase_id"), "product_id")
+    return (with_purchase.select("product_id", "name", "category", "unit", "quantity", "purchase_id",
+                                 F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("string").alias("reason"))
+            .unionByName(res.rejects.select(F.lit(None).cast("bigint").alias("product_id"), "name",
+                                            F.lit(None).cast("string").alias("category"),
+                                            F.lit(None).cast("string").alias("unit"),
+                                            F.lit(None).cast("decimal(18,2)").alias("quantity"),
+                                            F.lit(None).cast("bigint").alias("purchase_id"), "seq", "reason")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import alerts, catalog, insights, purchases, sales, sketches
+from larder.operators import alerts, catalog, forecast, insights, purchases, sales, sketches
 from larder.plans import defaults as D
 from larder.sources.tables import Tables
 
@@ -266,3 +266,21 @@ def order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, location: str) -> DataFrame:
     """Products on at least 1 % of sale lines."""
     return sketches.approx_top_products(Tables(spark, location).sales_items)
+
+
+def demand_forecast(spark: SparkSession, location: str, as_of=D.AS_OF, horizon: int = 14) -> DataFrame:
+    """Daily quantity forecast per product for the days after ``as_of``."""
+    t = Tables(spark, location)
+    return forecast.demand_forecast(t.sales_orders, t.sales_items, t.products, as_of, horizon)
+
+
+def reorder_suggestions(spark: SparkSession, location: str, as_of=D.AS_OF, horizon: int = 14) -> DataFrame:
+    """Products to reorder and how much."""
+    t = Tables(spark, location)
+    return forecast.reorder_suggestions(t.sales_orders, t.sales_items, t.products, t.stock_purchase_items,
+                                        as_of, horizon)
+
+
+def add_recipients(spark: SparkSession, location: str, new: DataFrame) -> DataFrame:
+    """Recipients after appending the addresses in ``new`` (``seq, email``)."""
+    return alerts.add_recipients(Tables(spark, location).alert_recipients, new)[0]
