@@ -79,5 +79,4 @@ def select_recipients(spark: SparkSession, location: str, ids=None) -> DataFrame
 def log_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """Alert-log rows for every successful delivery."""
     t = Tables(spark, location)
-    sent_alerts = alerts.low_stock_alerts(t.products, t.alert_recipients)
-    return alerts.log_deliveries(t.deliveries, sent_alerts)
+    return alerts.log_deliveries(t.deliveries, alerts.low_stock_summaries(t.products))
