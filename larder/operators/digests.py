@@ -82,3 +82,19 @@ def as_sections(sections: dict[str, DataFrame]) -> DataFrame:
         part = df.select(F.lit(name).alias("section"), F.to_json(F.struct(*df.columns)).alias("row"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def low_stock_outbox(digest: DataFrame, recipients: DataFrame, as_of) -> DataFrame:
+    """One low-stock message per enabled recipient when the digest is not empty. The message
+    carries the digest's date and size; its product rows stay in the digest table (keyed by
+    ``as_of``) for the mailer to read, so no message row embeds an unbounded product list."""
+    size = digest.agg(F.count(F.lit(1)).alias("low_products"),
+                      F.count_if(F.col("status") == "OUT OF STOCK").alias("out_of_stock"))
+    msg = (size.where(F.col("low_products") > 0)
+           .select(F.lit("low_stock").alias("report_type"), F.lit(as_date(as_of)).alias("report_day"),
+                   F.format_string("Low Stock Alert - %d products need attention",
+                                   F.col("low_products")).alias("subject"),
+                   F.to_json(F.struct("low_products", "out_of_stock",
+                                      F.lit(as_date(as_of)).cast("string").alias("digest_day"))).alias("payload")))
+    to = recipients.where(F.coalesce(F.col("enabled"), F.lit(False))).select("recipient_id", "email")
+    return fan_out(to, msg).select("recipient_id", "email", "report_type", "report_day", "subject", "payload")

@@ -248,3 +248,16 @@ def add_products(spark: SparkSession, location: str, entries: DataFrame, as_of=N
                                             F.lit(None).cast("string").alias("unit"),
                                             F.lit(None).cast("decimal(18,2)").alias("quantity"),
                                             F.lit(None).cast("bigint").alias("purchase_id"), "seq", "reason")))
+
+
+def import_products_batch(spark: SparkSession, location: str, out_root: str, batch_id: str) -> ProductImport:
+    """Run the product import and publish the new catalog, the bulk purchases and their lines,
+    the rejects and the per-file counts as one batch, so catalog and purchases appear together."""
+    from larder.sources.sinks import publish_batch
+    t = Tables(spark, location)
+    res = import_product_workbooks(t.workbook_files, t.sheet_rows, t.products, t.stock_purchases,
+                                   t.stock_purchase_items)
+    publish_batch(spark, out_root, batch_id, {
+        "products": res.upsert.products, "stock_purchases": res.purchases.drop("file"),
+        "stock_purchase_items": res.purchase_items, "rejects": res.rejects, "summary": res.summary})
+    return res
