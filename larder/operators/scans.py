@@ -40,32 +40,38 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
 
 
 def prefix_totals(df: DataFrame, key_cols: Sequence[str], order_col: str, values: dict[str, Column],
-                  inclusive: bool = False, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Adds, for every row, the total of each ``values`` expression over the earlier rows of its
-    key (``order_col`` ascending; with ``inclusive`` the row itself is counted too).
+                  inclusive: bool = False, chunk: int = DEFAULT_CHUNK, agg: str = "sum") -> DataFrame:
+    """Adds, for every row, the ``agg`` ("sum", "min" or "max") of each ``values`` expression over
+    the earlier rows of its key (``order_col`` ascending; with ``inclusive`` the row itself counts).
 
     ``order_col`` must be an integer that is unique within a key, such as an arrival sequence.
-    Totals of an empty prefix are 0 for each value's own type.
+    An empty prefix gives 0 for a sum and NULL for a min or max.
     """
+    fn = {"sum": F.sum, "min": F.min, "max": F.max}[agg]
     chunk_id = F.floor(F.col(order_col) / F.lit(chunk))
     base = df.withColumn("_chunk", chunk_id)
     for name, expr in values.items():
         base = base.withColumn(f"_v_{name}", expr)
 
-    per_chunk = base.groupBy(*key_cols, "_chunk").agg(
-        *(F.sum(f"_v_{n}").alias(f"_c_{n}") for n in values))
+    per_chunk = base.groupBy(*key_cols, "_chunk").agg(*(fn(f"_v_{n}").alias(f"_c_{n}") for n in values))
     earlier_chunks = (Window.partitionBy(*key_cols).orderBy("_chunk")
                       .rowsBetween(Window.unboundedPreceding, -1))
     offsets = per_chunk.select(*key_cols, "_chunk",
-                               *(F.sum(f"_c_{n}").over(earlier_chunks).alias(f"_o_{n}") for n in values))
+                               *(fn(f"_c_{n}").over(earlier_chunks).alias(f"_o_{n}") for n in values))
 
     within = Window.partitionBy(*key_cols, "_chunk").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     out = base.join(offsets, [*key_cols, "_chunk"])
     for n in values:
-        zero = F.lit(0).cast(out.schema[f"_v_{n}"].dataType)
-        out = out.withColumn(
-            n, F.coalesce(F.col(f"_o_{n}"), zero) + F.coalesce(F.sum(f"_v_{n}").over(within), zero))
+        local = fn(f"_v_{n}").over(within)
+        if agg == "sum":
+            zero = F.lit(0).cast(out.schema[f"_v_{n}"].dataType)
+            combined = F.coalesce(F.col(f"_o_{n}"), zero) + F.coalesce(local, zero)
+        elif agg == "min":
+            combined = F.least(F.col(f"_o_{n}"), local)
+        else:
+            combined = F.greatest(F.col(f"_o_{n}"), local)
+        out = out.withColumn(n, combined)
     return out.drop("_chunk", *(f"_v_{n}" for n in values), *(f"_o_{n}" for n in values))
 
 
