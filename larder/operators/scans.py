@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.session import materialize
+
 DEFAULT_SALT_BUCKETS = 16
 DEFAULT_CHUNK = 1 << 16
 
@@ -40,14 +42,27 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
 
 
 def prefix_totals(df: DataFrame, key_cols: Sequence[str], order_col: str, values: dict[str, Column],
-                  inclusive: bool = False, chunk: int = DEFAULT_CHUNK, agg: str = "sum") -> DataFrame:
+                  inclusive: bool = False, chunk: int = DEFAULT_CHUNK, agg: str = "sum",
+                  single_window: bool = False) -> DataFrame:
     """Adds, for every row, the ``agg`` ("sum", "min" or "max") of each ``values`` expression over
     the earlier rows of its key (``order_col`` ascending; with ``inclusive`` the row itself counts).
 
     ``order_col`` must be an integer that is unique within a key, such as an arrival sequence.
-    An empty prefix gives 0 for a sum and NULL for a min or max.
+    An empty prefix gives 0 for a sum and NULL for a min or max. ``single_window`` uses one window
+    per key instead of chunks; pass it only when every key is known to be small enough for one
+    task (see ``largest_group``).
     """
     fn = {"sum": F.sum, "min": F.min, "max": F.max}[agg]
+    if single_window and key_cols:
+        w = Window.partitionBy(*key_cols).orderBy(order_col).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+        out = df
+        for name, expr in values.items():
+            local = fn(expr).over(w)
+            if agg == "sum":
+                local = F.coalesce(local, F.lit(0).cast(df.select(expr).schema[0].dataType))
+            out = out.withColumn(name, local)
+        return out
     chunk_id = F.floor(F.col(order_col) / F.lit(chunk))
     base = df.withColumn("_chunk", chunk_id)
     for name, expr in values.items():
@@ -112,13 +127,14 @@ def global_prefix(df: DataFrame, order: Sequence[Column], values: dict[str, Colu
     The table is range-partitioned by ``order`` into ``parts`` slices; each slice's row count and
     totals (one row per slice) get an exclusive prefix, and a window inside each slice adds the
     local running total. The slice number is frozen by a reliable checkpoint, because range
-    boundaries come from sampling and must not change if a task is re-run.
+    boundaries come from sampling and must not change if a task is re-run; the sliced rows are
+    written to the checkpoint folder.
     """
     sliced = df.repartitionByRange(parts, *order).withColumn("_slice", F.spark_partition_id())
     for name, expr in values.items():
         sliced = sliced.withColumn(f"_v_{name}", expr)
     if checkpoint:
-        sliced = sliced.checkpoint(eager=True)
+        sliced = materialize(sliced, "ranked-slices")
     per_slice = sliced.groupBy("_slice").agg(
         F.count(F.lit(1)).alias("_n"), *(F.sum(f"_v_{n}").alias(f"_s_{n}") for n in values))
     # One row per slice: the ordering below covers ``parts`` rows, not the table.
@@ -141,3 +157,13 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return (df.withColumn("_one", F.lit(0))
             .join(F.broadcast(totals.withColumn("_one", F.lit(0))), "_one")
             .drop("_one"))
+
+
+# Rows one window task may hold before ordered scans switch to the chunked form.
+SINGLE_WINDOW_ROWS = 2_000_000
+
+
+def largest_group(df: DataFrame, key_cols: Sequence[str]) -> int:
+    """Row count of the largest group of ``key_cols`` (one small aggregate)."""
+    value = df.groupBy(*key_cols).count().agg(F.max("count")).first()[0]
+    return int(value or 0)

@@ -17,7 +17,7 @@ from larder.functions.dates import iso_utc_day, serial_to_date
 from larder.functions.json_rules import NUMERIC_TEXT
 from larder.functions.text import name_key
 from larder.operators.catalog import product_name_index
-from larder.operators.scans import prefix_totals
+from larder.operators.scans import SINGLE_WINDOW_ROWS, largest_group, prefix_totals
 
 PRODUCT_FILE_LIMIT = 5 * 1024 * 1024
 SALE_ALIASES = {
@@ -238,7 +238,8 @@ def group_sale_rows(checked: DataFrame) -> DataFrame:
     reference joins the block ``auto_<day>_<i // 5>``, where ``i`` is its 0-based position among
     its file's rows, invalid rows included. Returns one row per order with its line count, first
     row and total quantity; ``lines`` keeps each row (repeated products stay separate lines)."""
-    positioned = prefix_totals(checked, ["file"], "sheet_row", {"i": F.lit(1).cast("bigint")})
+    positioned = prefix_totals(checked, ["file"], "sheet_row", {"i": F.lit(1).cast("bigint")},
+                               single_window=largest_group(checked, ["file"]) <= SINGLE_WINDOW_ROWS)
     key = F.coalesce(F.col("order_ref"),
                      F.concat(F.lit("auto_"), F.date_format("sale_day", "yyyy-MM-dd"), F.lit("_"),
                               F.floor(F.col("i") / 5).cast("string")))

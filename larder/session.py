@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC days, adaptive execution (runtime broadcast of small join sides,
 # partition coalescing and skew-join splitting), and Arrow for the few Pandas UDF steps.
@@ -64,3 +64,33 @@ def _count():
 
 
 _counter = _count()
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the plan once (a reliable checkpoint of
+    an uncached plan computes it twice: once to count, once to write). The table survives the loss
+    of any executor. Returns the re-read DataFrame; ``release`` removes the table when a later
+    step no longer needs it.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    out = spark.read.parquet(path)
+    _written[id(out)] = path
+    return out
+
+
+def release(df: DataFrame) -> None:
+    """Remove a table written by ``materialize`` in this run (nothing else is ever removed)."""
+    path = _written.pop(id(df), None)
+    if path is None:
+        return
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+_written: dict[int, str] = {}

@@ -12,14 +12,16 @@ from larder.operators.scans import assign_ids, global_prefix, prefix_totals, pri
 rows_strategy = st.lists(st.tuples(st.integers(0, 3), st.integers(-50, 50)), min_size=0, max_size=60)
 
 
-@settings(max_examples=8, deadline=None)
-@given(rows_strategy, st.sampled_from([1, 3, 1000]), st.booleans())
-def test_prefix_totals(spark, rows, chunk, inclusive):
+@settings(max_examples=10, deadline=None)
+@given(rows_strategy, st.sampled_from([1, 3, 1000]), st.booleans(), st.booleans(), st.sampled_from(["sum", "min"]))
+def test_prefix_totals(spark, rows, chunk, inclusive, single, agg):
     data = [(i, k, v) for i, (k, v) in enumerate(rows)]
     df = spark.createDataFrame(data, "seq long, k int, v long")
-    got = {r.seq: r.total for r in prefix_totals(df, ["k"], "seq", {"total": F.col("v")}, inclusive, chunk).collect()}
+    out = prefix_totals(df, ["k"], "seq", {"total": F.col("v")}, inclusive, chunk, agg=agg, single_window=single)
+    got = {r.seq: r.total for r in out.collect()}
     for seq, k, _ in data:
-        expected = sum(v for s, kk, v in data if kk == k and (s < seq or (inclusive and s == seq)))
+        seen = [v for s, kk, v in data if kk == k and (s < seq or (inclusive and s == seq))]
+        expected = sum(seen) if agg == "sum" else (min(seen) if seen else None)
         assert got[seq] == expected
 
 
