@@ -98,7 +98,7 @@ def low_stock(products: DataFrame) -> DataFrame:
 
 def low_stock_digest(products: DataFrame, as_of, compat: bool = False) -> DataFrame:
     """Dated list of low products with severity: OUT OF STOCK at or below zero, else LOW STOCK.
-    With ``compat`` only exactly zero counts as out of stock, as the original service did.
+    With ``compat`` only exactly zero counts as out of stock (the legacy labelling).
     The result is empty (no digest) when nothing is low."""
     out = (F.col("quantity") == 0) if compat else (F.col("quantity") <= 0)
     status = F.when(out, "OUT OF STOCK").otherwise("LOW STOCK")
@@ -108,8 +108,8 @@ def low_stock_digest(products: DataFrame, as_of, compat: bool = False) -> DataFr
 
 
 def low_stock_count(products: DataFrame, compat: bool = False, newest: int = 20) -> DataFrame:
-    """Number of low products. ``compat`` counts only among the ``newest`` products, as the original
-    daily mail did by reusing the first catalog page."""
+    """Number of low products. ``compat`` counts only among the ``newest`` products, the legacy daily
+    mail figure that reused the first catalog page."""
     src = products.orderBy(F.desc("product_id")).limit(newest) if compat else products
     return src.agg(F.count_if(is_low()).alias("low_stock_count"))
 
