@@ -28,6 +28,13 @@ def daily_kpis_for(orders: DataFrame, items: DataFrame, day) -> DataFrame:
                      F.count(F.lit(1)).alias("line_count"))
 
 
+def daily_sales_totals(lines: DataFrame) -> DataFrame:
+    """Totals over one day's detail lines: ``total_items`` is the number of lines and
+    ``total_revenue`` the sum of line totals (0 when there are none)."""
+    return lines.agg(F.count(F.lit(1)).alias("total_items"),
+                     F.coalesce(F.sum("line_total"), F.lit(0)).cast(MONEY).alias("total_revenue"))
+
+
 def daily_digest(orders: DataFrame, items: DataFrame, products: DataFrame, day, compat: bool = False):
     """The daily digest for one UTC day, with its side sections.
     Returns ``(digest, day_lines, newest_products)``."""

@@ -26,6 +26,7 @@ from larder.sources.tables import Tables
 
 @dataclass
 class ProductImport:
+    screened_out: DataFrame  # files refused before import, with their code
     records: DataFrame      # normalised records with their validation code
     typed: DataFrame        # valid records with defaults applied (and upload order)
     upsert: maintenance.UpsertResult
@@ -45,9 +46,10 @@ def import_product_workbooks(files: DataFrame, sheet_rows: DataFrame, products:
     """Run the product import over every product workbook (only screened ``ok`` files when
     ``screen``)."""
     pfiles = files.where(F.col("kind") == "products")
+    screened = sheets.screen_files(pfiles, sheet_rows)
+    screened_out = screened.where(F.col("status") != "ok").select("file", F.col("status").alias("code"))
     if screen:
-        ok = sheets.screen_files(pfiles, sheet_rows).where(F.col("status") == "ok").select("file")
-        pfiles = pfiles.join(ok, "file", "left_semi")
+        pfiles = pfiles.join(screened.where(F.col("status") == "ok").select("file"), "file", "left_semi")
     records = product_records(pfiles, sheet_rows)
     typed = (sheets.apply_product_defaults(records.where(F.col("code").isNull()))
              .join(pfiles.select("file", "uploaded_at"), "file"))
@@ -69,7 +71,7 @@ def import_product_workbooks(files: DataFrame, sheet_rows: DataFrame, products:
                .select("file", *(F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                  for c in ["total_rows", "valid_rows", "invalid_rows", "inserted", "failed"]))
                .withColumn("success", F.col("inserted") > 0))
-    return ProductImport(records, typed, up, heads, lines, rejects, summary)
+    return ProductImport(screened_out, records, typed, up, heads, lines, rejects, summary)
 
 
 def screen_files(spark: SparkSession, location: str) -> DataFrame:
@@ -133,6 +135,8 @@ class SalesImport:
     orders: DataFrame       # one row per formed order: file, sale_day, order_key, seq, status, totals
     lines: DataFrame        # priced lines of the formed orders
     summary: DataFrame      # per file counts
+    rejects: DataFrame      # file, sheet_row, stage, code: invalid rows and refused orders
+    screened_out: DataFrame  # files refused before import, with their code
 
 
 def import_sales_workbooks(files: DataFrame, sheet_rows: DataFrame, products: DataFrame,
@@ -141,9 +145,10 @@ def import_sales_workbooks(files: DataFrame, sheet_rows: DataFrame, products: Da
     orders, and orders are admitted in upload order (file, then first row) against that stock, a
     refused order consuming nothing."""
     sfiles = files.where(F.col("kind") == "sales")
+    screened = sheets.screen_files(sfiles, sheet_rows)
+    screened_out = screened.where(F.col("status") != "ok").select("file", F.col("status").alias("code"))
     if screen:
-        ok = sheets.screen_files(sfiles, sheet_rows).where(F.col("status") == "ok").select("file")
-        sfiles = sfiles.join(ok, "file", "left_semi")
+        sfiles = sfiles.join(screened.where(F.col("status") == "ok").select("file"), "file", "left_semi")
     aliased = sheets.resolve_sale_aliases(sfiles, sheet_rows)
     checked = sheets.validate_sale_rows(sheets.parse_sale_fields(aliased), products)
     grouped = sheets.group_sale_rows(checked).join(sfiles.select("file", "uploaded_at"), "file")
@@ -175,7 +180,12 @@ def import_sales_workbooks(files: DataFrame, sheet_rows: DataFrame, products: Da
                                            "orders_refused"]),
                        F.coalesce(F.col("accepted_revenue"), F.lit(0)).cast(MONEY).alias("accepted_revenue"))
                .withColumn("success", F.col("orders_accepted") > 0))
-    return SalesImport(checked, orders, priced, summary)
+    rejects = (checked.where(F.col("code").isNotNull())
+               .select("file", "sheet_row", F.lit("validation").alias("stage"), "code")
+               .unionByName(orders.where(F.col("status") == "rejected")
+                            .select("file", F.col("first_row").alias("sheet_row"), F.lit("admission").alias("stage"),
+                                    F.lit("insufficient_stock").alias("code"))))
+    return SalesImport(checked, orders, priced, summary, rejects, screened_out)
 
 
 def resolve_sale_aliases(spark: SparkSession, location: str) -> DataFrame:
