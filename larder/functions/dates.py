@@ -83,3 +83,32 @@ def iso_date(text: Column) -> Column:
     """A plain ISO ``YYYY-MM-DD`` date, or NULL."""
     t = F.trim(text)
     return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd"))
+
+
+def resolve_period(day=None, start=None, end=None, month=None) -> tuple[_dt.date, _dt.date]:
+    """The inclusive ``(start, end)`` of a report period. A single ``day`` wins over a range; a
+    ``month`` (``YYYY-MM`` or any date in it) means that whole calendar month. Unparseable dates, a
+    missing bound or ``start > end`` are errors."""
+    if day is not None:
+        d = as_date(day)
+        return d, d
+    if month is not None:
+        text = str(month)
+        first = as_date(text + "-01") if len(text) == 7 else as_date(text).replace(day=1)
+        nxt = (first.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
+        return first, nxt - _dt.timedelta(days=1)
+    if start is None or end is None:
+        raise ValueError("a period needs a day, a month, or both start and end")
+    lo, hi = as_date(start), as_date(end)
+    if lo > hi:
+        raise ValueError(f"period start {lo} is after its end {hi}")
+    return lo, hi
+
+
+def period_label(kind: str, start, end) -> str:
+    """Heading of a digest: 'March 2024' for a monthly digest, '4/3/2024 - 10/3/2024' otherwise
+    (day/month/year without leading zeros)."""
+    lo, hi = as_date(start), as_date(end)
+    if kind == "monthly":
+        return lo.strftime("%B %Y")
+    return f"{lo.day}/{lo.month}/{lo.year} - {hi.day}/{hi.month}/{hi.year}"

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.dates import as_date
+from larder.functions.dates import as_date, period_label, resolve_period
 from larder.functions.money import MONEY, cents
 from larder.operators import catalog, sales
 from larder.operators.pairing import fan_out
@@ -48,6 +48,16 @@ def daily_digest(orders: DataFrame, items: DataFrame, products: DataFrame, day,
     return digest, sales.sales_detail(orders, items, products, d), catalog.stock_snapshot(products, 10)
 
 
+def period_digest_for(orders: DataFrame, items: DataFrame, products: DataFrame, kind: str, day=None,
+                      start=None, end=None, month=None, n: int = 10) -> DataFrame:
+    """A weekly, monthly or custom digest with its heading: the period is resolved from a day, a
+    month or a range (see ``resolve_period``) and the digest gets a ``period_label`` column."""
+    lo, hi = resolve_period(day=day, start=start, end=end, month=month)
+    return (period_digest(orders, items, products, lo, hi, n)
+            .withColumn("report_type", F.lit(kind))
+            .withColumn("period_label", F.lit(period_label(kind, lo, hi))))
+
+
 def period_digest(orders: DataFrame, items: DataFrame, products: DataFrame, start, end, n: int = 10) -> DataFrame:
     """Weekly, monthly or custom digest: recorded revenue and count of orders with lines, average
     order value (0 when none), and the ``n`` top-earning products as an ordered array."""
