@@ -96,15 +96,19 @@ def low_stock(products: DataFrame) -> DataFrame:
                                            "reorder_level")
 
 
-def low_stock_digest(products: DataFrame, as_of, compat: bool = False) -> DataFrame:
-    """Dated list of low products with severity: OUT OF STOCK at or below zero, else LOW STOCK.
-    With ``compat`` only exactly zero counts as out of stock (the legacy labelling).
-    The result is empty (no digest) when nothing is low."""
+def low_stock_severity(products: DataFrame, compat: bool = False) -> DataFrame:
+    """Low products with ``status``: OUT OF STOCK at or below zero, else LOW STOCK. With
+    ``compat`` only exactly zero counts as out of stock (the legacy labelling)."""
     out = (F.col("quantity") == 0) if compat else (F.col("quantity") <= 0)
-    status = F.when(out, "OUT OF STOCK").otherwise("LOW STOCK")
-    return low_stock(products).select(F.lit(as_date(as_of)).alias("as_of"), "product_id", "name",
-                                      "category", "unit", "quantity", "reorder_level",
-                                      status.alias("status"))
+    return low_stock(products).withColumn("status", F.when(out, "OUT OF STOCK").otherwise("LOW STOCK"))
+
+
+def low_stock_digest(products: DataFrame, as_of, compat: bool = False) -> DataFrame:
+    """Dated list of low products with severity. The result is empty (no digest) when nothing
+    is low."""
+    return low_stock_severity(products, compat).select(
+        F.lit(as_date(as_of)).alias("as_of"), "product_id", "name", "category", "unit", "quantity",
+        "reorder_level", "status")
 
 
 def low_stock_count(products: DataFrame, compat: bool = False, newest: int = 20) -> DataFrame:
