@@ -18,6 +18,7 @@ from larder.functions.money import MONEY
 from larder.operators import maintenance, posting, sheets
 from larder.operators.purchasing import record_bulk_purchases
 from larder.operators.scans import global_prefix, max_or_zero
+from larder.session import materialize
 from larder.plans import defaults as D
 from larder.sources.tables import Tables
 
@@ -50,7 +51,8 @@ def import_product_workbooks(files: DataFrame, sheet_rows: DataFrame, products:
     screened_out = screened.where(F.col("status") != "ok").select("file", F.col("status").alias("code"))
     if screen:
         pfiles = pfiles.join(screened.where(F.col("status") == "ok").select("file"), "file", "left_semi")
-    records = product_records(pfiles, sheet_rows)
+    # Records feed the merge, the rejects and the counts: write them once.
+    records = materialize(product_records(pfiles, sheet_rows), "product-records")
     typed = (sheets.apply_product_defaults(records.where(F.col("code").isNull()))
              .join(pfiles.select("file", "uploaded_at"), "file"))
     up = maintenance.upsert_products(products, typed)
@@ -150,7 +152,8 @@ def import_sales_workbooks(files: DataFrame, sheet_rows: DataFrame, products: Da
     if screen:
         sfiles = sfiles.join(screened.where(F.col("status") == "ok").select("file"), "file", "left_semi")
     aliased = sheets.resolve_sale_aliases(sfiles, sheet_rows)
-    checked = sheets.validate_sale_rows(sheets.parse_sale_fields(aliased), products)
+    # Checked rows feed the orders, the admission, the counts and the rejects: write them once.
+    checked = materialize(sheets.validate_sale_rows(sheets.parse_sale_fields(aliased), products), "sales-rows")
     grouped = sheets.group_sale_rows(checked).join(sfiles.select("file", "uploaded_at"), "file")
     heads = (grouped.groupBy("file", "sale_day", "order_key")
              .agg(F.first("uploaded_at").alias("uploaded_at"), F.min("sheet_row").alias("first_row"),
