@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import iso_utc_day, serial_to_date
 from larder.functions.json_rules import NUMERIC_TEXT
-from larder.functions.text import name_key
 from larder.operators.catalog import product_name_index
 from larder.operators.scans import SINGLE_WINDOW_ROWS, largest_group, prefix_totals
 
@@ -60,7 +59,10 @@ def screen_files(files: DataFrame, sheet_rows: DataFrame, max_bytes: int = PRODU
 
 
 def _rows_of_kind(files: DataFrame, sheet_rows: DataFrame, kind: str) -> DataFrame:
-    return distinct_rows(sheet_rows).join(files.where(F.col("kind") == kind).select("file"), "file", "left_semi")
+    """Distinct rows of the files uploaded through route ``kind``; the route filter runs before
+    the de-duplication so only those rows are shuffled."""
+    chosen = sheet_rows.join(files.where(F.col("kind") == kind).select("file"), "file", "left_semi")
+    return distinct_rows(chosen)
 
 
 def _with_header(rows: DataFrame, header_cols=None) -> DataFrame:
