@@ -144,3 +144,31 @@ def stock_movement_by_product(orders: DataFrame, items: DataFrame, purchases: Da
     p = F.coalesce(F.col("purchased"), F.lit(0)).cast(SUM_MONEY)
     s = F.coalesce(F.col("sold"), F.lit(0)).cast(SUM_MONEY)
     return j.select("product_id", p.alias("purchased"), s.alias("sold"), (p - s).cast(SUM_MONEY).alias("net"))
+
+
+def stock_ledger(products: DataFrame, orders: DataFrame, items: DataFrame, purchases: DataFrame,
+                 lines: DataFrame) -> DataFrame:
+    """Daily stock movements per product: quantity received (by purchase date) and sold (by UTC
+    day of the order) on every day with a movement, the net change, and the closing stock of that
+    day, reconstructed backwards from the current stock (closing = current stock minus the net of
+    all later days). Movements are aggregated per (product, day) before the scan, and the
+    backward running total is a chunked per-product scan, so a hot product is never one task."""
+    from larder.functions.dates import utc_day
+    from larder.operators.scans import SINGLE_WINDOW_ROWS, largest_group, prefix_totals
+
+    received = (lines.join(purchases.select("purchase_id", F.col("purchase_date").alias("day")), "purchase_id")
+                .groupBy("product_id", "day").agg(F.sum("quantity").alias("received")))
+    sold = (items.join(orders.select("order_id", utc_day(F.col("order_date")).alias("day")), "order_id")
+            .groupBy("product_id", "day").agg(F.sum("quantity").alias("sold")))
+    moves = (received.join(sold, ["product_id", "day"], "full")
+             .join(products.select("product_id", F.col("quantity").alias("current")), "product_id")
+             .select("product_id", "day",
+                     F.coalesce("received", F.lit(0)).cast(SUM_MONEY).alias("received"),
+                     F.coalesce("sold", F.lit(0)).cast(SUM_MONEY).alias("sold"), "current"))
+    moves = moves.withColumn("net", (F.col("received") - F.col("sold")).cast(SUM_MONEY))
+    # Later days first: the net of the days after each day is an exclusive prefix in that order.
+    later = prefix_totals(moves.withColumn("_rev", -F.datediff("day", F.lit("1970-01-01"))),
+                          ["product_id"], "_rev", {"net_after": F.col("net")},
+                          single_window=largest_group(moves, ["product_id"]) <= SINGLE_WINDOW_ROWS)
+    return later.select("product_id", "day", "received", "sold", "net",
+                        (F.col("current") - F.col("net_after")).cast(SUM_MONEY).alias("closing_stock"))

@@ -284,3 +284,10 @@ def reorder_suggestions(spark: SparkSession, location: str, as_of=D.AS_OF, horiz
 def add_recipients(spark: SparkSession, location: str, new: DataFrame) -> DataFrame:
     """Recipients after appending the addresses in ``new`` (``seq, email``)."""
     return alerts.add_recipients(Tables(spark, location).alert_recipients, new)[0]
+
+
+def stock_ledger(spark: SparkSession, location: str) -> DataFrame:
+    """Daily received, sold, net and closing stock per product."""
+    t = Tables(spark, location)
+    return purchases.stock_ledger(t.products, t.sales_orders, t.sales_items, t.stock_purchases,
+                                  t.stock_purchase_items)
