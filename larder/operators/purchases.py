@@ -172,3 +172,26 @@ def stock_ledger(products: DataFrame, orders: DataFrame, items: DataFrame, purch
                           single_window=largest_group(moves, ["product_id"]) <= SINGLE_WINDOW_ROWS)
     return later.select("product_id", "day", "received", "sold", "net",
                         (F.col("current") - F.col("net_after")).cast(SUM_MONEY).alias("closing_stock"))
+
+
+def supplier_price_trend(products: DataFrame, purchases: DataFrame, lines: DataFrame) -> DataFrame:
+    """Monthly purchase cost per current supplier (NULL is one group) and product: the
+    quantity-weighted unit cost of its priced lines, and the relative change against the previous
+    month in which it was bought. Lines are reduced to one row per (product, month) first, so the
+    ordered window covers at most one row per calendar month of a product."""
+    from pyspark.sql import Window
+
+    priced = lines.where(F.col("unit_price") > 0).join(
+        purchases.select("purchase_id", F.trunc("purchase_date", "month").alias("month")), "purchase_id")
+    monthly = (priced.groupBy("product_id", "month")
+               .agg(F.sum("total_price").alias("spent"), F.sum("quantity").alias("quantity"),
+                    F.count(F.lit(1)).alias("lines"))
+               .join(products.select("product_id", "supplier_id"), "product_id"))
+    cost = (F.col("spent") / F.col("quantity")).cast("double")
+    w = Window.partitionBy("product_id").orderBy("month")
+    with_cost = monthly.withColumn("unit_cost", cost)
+    prev = F.lag("unit_cost").over(w)
+    return with_cost.select("supplier_id", "product_id", "month", "lines",
+                            F.col("quantity").cast(SUM_MONEY).alias("quantity"), "unit_cost",
+                            prev.alias("previous_unit_cost"),
+                            F.when(prev > 0, (F.col("unit_cost") - prev) / prev).alias("change"))

@@ -291,3 +291,9 @@ def stock_ledger(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     return purchases.stock_ledger(t.products, t.sales_orders, t.sales_items, t.stock_purchases,
                                   t.stock_purchase_items)
+
+
+def supplier_price_trend(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly purchase cost per supplier and product with its change."""
+    t = Tables(spark, location)
+    return purchases.supplier_price_trend(t.products, t.stock_purchases, t.stock_purchase_items)
