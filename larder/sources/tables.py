@@ -132,3 +132,15 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, name, self.location)
+
+
+def read_jdbc_table(spark: SparkSession, name: str, url: str, partition_column: str, lower_bound: int,
+                    upper_bound: int, num_partitions: int, properties: dict | None = None) -> DataFrame:
+    """Read table ``name`` from a relational database in ``num_partitions`` parallel range scans
+    over an integer key (usually the table's id), then cast to the declared schema so the result
+    has the same types as the Parquet tables. The bounds only shape the ranges; rows outside them
+    are still read by the first and last partitions."""
+    raw = spark.read.jdbc(url, name, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+                          numPartitions=num_partitions, properties=properties or {})
+    from pyspark.sql import functions as F
+    return raw.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields))
