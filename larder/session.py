@@ -94,3 +94,14 @@ def release(df: DataFrame) -> None:
 
 
 _written: dict[int, str] = {}
+
+
+def release_all(spark: SparkSession) -> None:
+    """Remove every table ``materialize`` wrote in this run. Call it once the results that depend on
+    them have been written; DataFrames read from those tables cannot be used afterwards."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for key, path in list(_written.items()):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        p.getFileSystem(conf).delete(p, True)
+        _written.pop(key, None)

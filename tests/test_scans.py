@@ -70,3 +70,19 @@ def test_fan_out_both_paths(spark):
         assert got == sorted((i, j) for i in range(20) for j in range(3))
     empty = spark.createDataFrame([], "b long")
     assert fan_out(big, empty).count() == 0
+
+
+def test_materialize_and_release(spark):
+    import os
+
+    from larder.session import materialize, release, release_all
+
+    a = materialize(spark.range(5), "t")
+    b = materialize(spark.range(3), "t")
+    assert a.count() == 5 and b.count() == 3
+    path_a = a.inputFiles()[0].split("part-")[0].replace("file:", "")
+    release(a)
+    assert not os.path.exists(path_a)
+    path_b = b.inputFiles()[0].split("part-")[0].replace("file:", "")
+    release_all(spark)
+    assert not os.path.exists(path_b)
