@@ -7,8 +7,10 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spreadsheet serial day numbers count days from this date (the 1900 date system).
+# Spreadsheet serial day numbers count days from this date (the 1900 date system) ...
 SERIAL_EPOCH = "1899-12-30"
+# ... or from this one in workbooks saved with the 1904 date system.
+SERIAL_EPOCH_1904 = "1904-01-01"
 
 
 def as_date(value) -> _dt.date:
@@ -48,9 +50,13 @@ def month_start(day: Column) -> Column:
     return F.trunc(F.to_date(day), "month")
 
 
-def serial_to_date(number: Column) -> Column:
-    """Spreadsheet serial day number to a date: whole days after 1899-12-30, fraction dropped."""
-    return F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(number).cast("int"))
+def serial_to_date(number: Column, date1904: Column | None = None) -> Column:
+    """Spreadsheet serial day number to a date: whole days after 1899-12-30 (after 1904-01-01 when
+    ``date1904`` is true), fraction dropped."""
+    epoch = F.lit(SERIAL_EPOCH).cast("date")
+    if date1904 is not None:
+        epoch = F.when(F.coalesce(date1904, F.lit(False)), F.lit(SERIAL_EPOCH_1904).cast("date")).otherwise(epoch)
+    return F.date_add(epoch, F.floor(number).cast("int"))
 
 
 # ISO 8601 calendar date, optionally followed by a time and a zone designator.

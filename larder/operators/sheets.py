@@ -140,10 +140,15 @@ def validate_products(records: DataFrame) -> DataFrame:
     return records.withColumn("code", code)
 
 
-def apply_product_defaults(valid: DataFrame) -> DataFrame:
+def apply_product_defaults(valid: DataFrame, date_systems: DataFrame | None = None) -> DataFrame:
     """Typed product rows from valid records: amounts rounded half-up to cents; a missing or zero
     price or supplier becomes NULL and a missing or zero reorder level becomes 10; levels and ids
-    are truncated toward zero; expiry from a serial day number or an ISO date."""
+    are truncated toward zero; expiry from a serial day number (1904 system for the files flagged
+    in ``date_systems``) or an ISO date."""
+    flag = None
+    if date_systems is not None:
+        valid = valid.join(date_systems.select("file", F.col("date1904").alias("_d1904")), "file", "left")
+        flag = F.col("_d1904")
     f = F.col("fields")
 
     def cell(k):
@@ -152,7 +157,7 @@ def apply_product_defaults(valid: DataFrame) -> DataFrame:
     def num(k):
         return _number(cell(k))
 
-    expiry = F.when(_is_number(cell("expiry_date")), serial_to_date(num("expiry_date"))) \
+    expiry = F.when(_is_number(cell("expiry_date")), serial_to_date(num("expiry_date"), flag)) \
         .otherwise(iso_utc_day(cell("expiry_date")["text"]))
     price = F.round(num("price"), 2)
     reorder = num("reorder_level").try_cast("int")
@@ -210,12 +215,19 @@ def leading_number(text: Column) -> Column:
     return F.when(m != "", m.try_cast("double"))
 
 
-def parse_sale_fields(rows: DataFrame) -> DataFrame:
+def parse_sale_fields(rows: DataFrame, date_systems: DataFrame | None = None) -> DataFrame:
     """Adds ``sale_day`` (serial day number or ISO date/date-time text, UTC) and ``qty`` (the
-    leading number of the quantity text) to aliased sales rows."""
-    day = F.when(F.col("date_kind") == "number", serial_to_date(F.col("sale_date").try_cast("double"))) \
+    leading number of the quantity text) to aliased sales rows. ``date_systems`` (``file,
+    date1904``, from decoded workbooks) makes serial numbers of 1904-system files count from
+    1904-01-01; without it every file uses the 1900 system."""
+    flag = None
+    if date_systems is not None:
+        rows = rows.join(date_systems.select("file", F.col("date1904").alias("_d1904")), "file", "left")
+        flag = F.col("_d1904")
+    day = F.when(F.col("date_kind") == "number", serial_to_date(F.col("sale_date").try_cast("double"), flag)) \
         .when(F.col("date_kind") == "string", iso_utc_day(F.col("sale_date")))
-    return rows.withColumn("sale_day", day).withColumn("qty", leading_number(F.col("quantity")))
+    out = rows.withColumn("sale_day", day).withColumn("qty", leading_number(F.col("quantity")))
+    return out.drop("_d1904") if date_systems is not None else out
 
 
 def validate_sale_rows(parsed: DataFrame, products: DataFrame) -> DataFrame:

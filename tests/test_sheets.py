@@ -117,3 +117,28 @@ def test_group_blocks_count_rejected_rows(spark):
     got = sorted((r.order_key, r.line_count) for r in
                  sheets.sale_orders_from_rows(sheets.group_sale_rows(checked)).collect())
     assert got == [("auto_2024-01-05_0", 4), ("auto_2024-01-05_1", 2)]
+
+
+def test_1904_date_system(spark):
+    import io
+    import zipfile
+
+    from larder.sources.workbooks import uses_1904_dates
+
+    def book(pr):
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as z:
+            z.writestr("xl/workbook.xml", '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+                       f'{pr}<sheets/></workbook>')
+        return buf.getvalue()
+
+    assert uses_1904_dates(book('<workbookPr date1904="1"/>'))
+    assert not uses_1904_dates(book("<workbookPr/>"))
+    files = files_df(spark, [("s.xlsx", "sales", 1), ("t.xlsx", "sales", 1)])
+    rows = rows_df(spark, [(f, 1, ["date", "name", "qty"]) for f in ("s.xlsx", "t.xlsx")]
+                   + [(f, 2, [1000, "Tea", 1]) for f in ("s.xlsx", "t.xlsx")])
+    systems = spark.createDataFrame([("s.xlsx", True), ("t.xlsx", False)], "file string, date1904 boolean")
+    got = {r.file: r.sale_day for r in
+           sheets.parse_sale_fields(sheets.resolve_sale_aliases(files, rows), systems).collect()}
+    assert got == {"s.xlsx": dt.date(1904, 1, 1) + dt.timedelta(days=1000),
+                   "t.xlsx": dt.date(1899, 12, 30) + dt.timedelta(days=1000)}
