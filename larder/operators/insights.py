@@ -32,7 +32,9 @@ def frequent_product_pairs(items: DataFrame, min_orders: int = 20) -> DataFrame:
 
     Exact, with a-priori pruning: a pair can only reach ``min_orders`` if each of its products
     does, so pairs are formed inside an order only among products that are frequent on their own.
-    The self-join is on ``order_id``, whose groups are small, never on the skewed products."""
+    The self-join is on ``order_id``, never on the skewed products; should one order be very large,
+    adaptive execution splits its side of the join across tasks, and pair counts are combined
+    map-side before the shuffle on the pair."""
     basket = items.select("order_id", "product_id").distinct()
     per_product = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("product_orders"))
     frequent = per_product.where(F.col("product_orders") >= min_orders)
