@@ -105,3 +105,12 @@ def release_all(spark: SparkSession) -> None:
         p = jvm.org.apache.hadoop.fs.Path(path)
         p.getFileSystem(conf).delete(p, True)
         _written.pop(key, None)
+
+
+def session(app: str = "larder") -> SparkSession:
+    """The active session, or a new one with the recommended settings; the master and resources
+    come from ``spark-submit`` or the cluster defaults."""
+    builder = SparkSession.builder.appName(app)
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
