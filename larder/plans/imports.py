@@ -145,7 +145,8 @@ def import_sales_workbooks(files: DataFrame, sheet_rows: DataFrame, products: Da
                            screen: bool = True) -> SalesImport:
     """Run the sales import: rows are checked alone against the stock as given, valid rows form
     orders, and orders are admitted in upload order (file, then first row) against that stock, a
-    refused order consuming nothing."""
+    refused order consuming nothing. An order's notes are those of its first valid row, else
+    'Excel upload on <upload day>'."""
     sfiles = files.where(F.col("kind") == "sales")
     screened = sheets.screen_files(sfiles, sheet_rows)
     screened_out = screened.where(F.col("status") != "ok").select("file", F.col("status").alias("code"))
@@ -157,7 +158,11 @@ def import_sales_workbooks(files: DataFrame, sheet_rows: DataFrame, products: Da
     grouped = sheets.group_sale_rows(checked).join(sfiles.select("file", "uploaded_at"), "file")
     heads = (grouped.groupBy("file", "sale_day", "order_key")
              .agg(F.first("uploaded_at").alias("uploaded_at"), F.min("sheet_row").alias("first_row"),
-                  F.count(F.lit(1)).alias("line_count"), F.sum("qty").alias("total_quantity")))
+                  F.count(F.lit(1)).alias("line_count"), F.sum("qty").alias("total_quantity"),
+                  F.min_by("notes", F.col("sheet_row")).alias("row_notes"))
+             .withColumn("notes", F.coalesce(F.col("row_notes"), F.concat(
+                 F.lit("Excel upload on "), F.date_format("uploaded_at", "yyyy-MM-dd"))))
+             .drop("row_notes"))
     heads = global_prefix(heads, [F.asc("uploaded_at"), F.asc("file"), F.asc("first_row"), F.asc("order_key")],
                           {}, 8).withColumnRenamed("_rank", "seq")
     lines = (grouped.join(heads.select("file", "sale_day", "order_key", "seq"), ["file", "sale_day", "order_key"])
@@ -169,7 +174,8 @@ def import_sales_workbooks(files: DataFrame, sheet_rows: DataFrame, products: Da
     totals = priced.groupBy("seq").agg(F.sum("line_total").cast(MONEY).alias("total_amount"))
     orders = (heads.join(admitted, "seq", "left").join(totals, "seq", "left")
               .select("file", "sale_day", "order_key", "seq", "first_row", "line_count", "total_quantity",
-                      "status", F.when(F.col("status") == "accepted", F.col("total_amount")).alias("total_amount")))
+                      "status", F.when(F.col("status") == "accepted", F.col("total_amount")).alias("total_amount"),
+                      "notes"))
     per_row = checked.groupBy("file").agg(F.count(F.lit(1)).alias("rows"),
                                           F.count_if(F.col("code").isNotNull()).alias("rejected_rows"))
     per_order = orders.groupBy("file").agg(
