@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.functions.money import MONEY
@@ -280,3 +280,32 @@ def import_products_batch(spark: SparkSession, location: str, out_root: str, bat
         "products": res.upsert.products, "stock_purchases": res.purchases.drop("file"),
         "stock_purchase_items": res.purchase_items, "rejects": res.rejects, "summary": res.summary})
     return res
+
+
+def import_sales_batch(spark: SparkSession, location: str, out_root: str, batch_id: str) -> SalesImport:
+    """Run the sales import and publish, as one batch, the accepted orders as ``sales_orders`` rows
+    (ids above the existing ones in admission order, dated at midnight of their sale day), their
+    lines as ``sales_items`` rows, the catalog with the sold stock taken out, the rejects and the
+    per-file counts."""
+    from larder.operators.posting import stock_after
+    from larder.operators.scans import assign_ids, prefix_totals
+    from larder.sources.sinks import publish_batch
+
+    t = Tables(spark, location)
+    res = import_sales_workbooks(t.workbook_files, t.sheet_rows, t.products)
+    accepted = res.orders.where(F.col("status") == "accepted")
+    numbered = assign_ids(accepted, "seq", max_or_zero(t.sales_orders, "order_id"), "order_id")
+    numbered = prefix_totals(numbered, [], "seq", {"lines_before": F.col("line_count").cast("bigint")})
+    orders = numbered.select("order_id", F.col("sale_day").cast("timestamp_ntz").alias("order_date"),
+                             F.col("total_amount").cast("decimal(18,2)").alias("total_amount"))
+    item_base = max_or_zero(t.sales_items, "order_item_id")
+    lines = (res.lines.join(numbered.select("seq", "order_id", "lines_before"), "seq")
+             .withColumn("line_no", F.row_number().over(Window.partitionBy("seq").orderBy("item_no")))
+             .select((F.lit(item_base) + F.col("lines_before") + F.col("line_no")).cast("bigint").alias("order_item_id"),
+                     "order_id", F.col("line_no").cast("int").alias("line_no"), "product_id", "quantity",
+                     "unit_price", "line_total"))
+    sold = lines.groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+    publish_batch(spark, out_root, batch_id, {
+        "sales_orders": orders, "sales_items": lines, "products": stock_after(t.products, sold),
+        "rejects": res.rejects, "summary": res.summary})
+    return res
