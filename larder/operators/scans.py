@@ -120,16 +120,26 @@ def max_or_zero(df: DataFrame, col: str) -> int:
 
 
 def global_prefix(df: DataFrame, order: Sequence[Column], values: dict[str, Column], parts: int,
-                  checkpoint: bool = True) -> DataFrame:
+                  checkpoint: bool = True, single_limit: int | None = None) -> DataFrame:
     """Adds ``_rank`` (1-based position in ``order``, which must be a total order) and, for each
     ``values`` entry, its running total including the row, over the whole table.
 
-    The table is range-partitioned by ``order`` into ``parts`` slices; each slice's row count and
-    totals (one row per slice) get an exclusive prefix, and a window inside each slice adds the
-    local running total. The slice number is frozen by a reliable checkpoint, because range
-    boundaries come from sampling and must not change if a task is re-run; the sliced rows are
-    written to the checkpoint folder.
+    When the table has at most ``single_limit`` rows (default ``SINGLE_WINDOW_ROWS``; counted
+    first) one ordered window does it. Otherwise the table is range-partitioned by ``order`` into
+    ``parts`` slices; each slice's row count and totals (one row per slice) get an exclusive
+    prefix, and a window inside each slice adds the local running total. The slice number is frozen
+    by writing the sliced rows to the checkpoint folder, because range boundaries come from sampling
+    and must not change if a task is re-run.
     """
+    limit = SINGLE_WINDOW_ROWS if single_limit is None else single_limit
+    if df.count() <= limit:
+        # Bounded by the check above: at most ``limit`` rows in the one ordered window.
+        w = Window.orderBy(*order)
+        running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = df.withColumn("_rank", F.row_number().over(w).cast("bigint"))
+        for name, expr in values.items():
+            out = out.withColumn(name, F.sum(expr).over(running))
+        return out
     sliced = df.repartitionByRange(parts, *order).withColumn("_slice", F.spark_partition_id())
     for name, expr in values.items():
         sliced = sliced.withColumn(f"_v_{name}", expr)

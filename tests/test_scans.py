@@ -46,13 +46,14 @@ def test_global_prefix_and_topk(spark):
     rng = random.Random(7)
     data = [(i, rng.choice(["a", "a", "a", "b", "c"]), rng.randint(0, 5)) for i in range(300)]
     df = spark.createDataFrame(data, "id long, g string, v long")
-    ranked = global_prefix(df, [F.desc("v"), F.asc("id")], {"cum": F.col("v")}, parts=4)
     order = sorted(data, key=lambda r: (-r[2], r[0]))
-    got = {r.id: (r._rank, r.cum) for r in ranked.collect()}
-    running = 0
-    for pos, (i, _, v) in enumerate(order, start=1):
-        running += v
-        assert got[i] == (pos, running)
+    for limit in (0, 10_000):  # the sliced path and the single-window path
+        ranked = global_prefix(df, [F.desc("v"), F.asc("id")], {"cum": F.col("v")}, parts=4, single_limit=limit)
+        got = {r.id: (r._rank, r.cum) for r in ranked.collect()}
+        running = 0
+        for pos, (i, _, v) in enumerate(order, start=1):
+            running += v
+            assert got[i] == (pos, running)
     top = top_k_per_group(df, ["g"], [F.desc("v"), F.asc("id")], 3, salt_col="id", salt_buckets=5)
     got_top = sorted((r.g, r.rank, r.id) for r in top.collect())
     expected = []
