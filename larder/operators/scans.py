@@ -43,18 +43,21 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
 
 def prefix_totals(df: DataFrame, key_cols: Sequence[str], order_col: str, values: dict[str, Column],
                   inclusive: bool = False, chunk: int = DEFAULT_CHUNK, agg: str = "sum",
-                  single_window: bool = False) -> DataFrame:
+                  single_window: bool | None = None) -> DataFrame:
     """Adds, for every row, the ``agg`` ("sum", "min" or "max") of each ``values`` expression over
     the earlier rows of its key (``order_col`` ascending; with ``inclusive`` the row itself counts).
 
     ``order_col`` must be an integer that is unique within a key, such as an arrival sequence.
     An empty prefix gives 0 for a sum and NULL for a min or max. ``single_window`` uses one window
     per key instead of chunks; pass it only when every key is known to be small enough for one
-    task (see ``largest_group``).
+    task (see ``largest_group``). Without keys it is decided here: the whole table is counted and
+    one ordered window is used only up to ``SINGLE_WINDOW_ROWS`` rows.
     """
     fn = {"sum": F.sum, "min": F.min, "max": F.max}[agg]
-    if single_window and key_cols:
-        w = Window.partitionBy(*key_cols).orderBy(order_col).rowsBetween(
+    if single_window is None:
+        single_window = not key_cols and df.count() <= SINGLE_WINDOW_ROWS
+    if single_window:
+        w = (Window.partitionBy(*key_cols) if key_cols else Window).orderBy(order_col).rowsBetween(
             Window.unboundedPreceding, Window.currentRow if inclusive else -1)
         out = df
         for name, expr in values.items():

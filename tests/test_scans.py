@@ -87,3 +87,13 @@ def test_materialize_and_release(spark):
     path_b = b.inputFiles()[0].split("part-")[0].replace("file:", "")
     release_all(spark)
     assert not os.path.exists(path_b)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.integers(-20, 20), min_size=0, max_size=40), st.sampled_from([1, 4, 100]), st.booleans())
+def test_prefix_totals_without_keys(spark, values, chunk, single):
+    df = spark.createDataFrame([(i * 3, v) for i, v in enumerate(values)], "seq long, v long")
+    got = {r.seq: r.total for r in prefix_totals(df, [], "seq", {"total": F.col("v")}, inclusive=True,
+                                                  chunk=chunk, single_window=single).collect()}
+    for i, _ in enumerate(values):
+        assert got[i * 3] == sum(values[: i + 1])
