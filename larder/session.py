@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,36 +35,29 @@ def local_session(app: str = "larder", cores: int | str = "*", shuffle_partition
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and intermediate tables.
+    """The folder for intermediate tables and stream checkpoints that all executors share.
 
-    A cluster names it in ``spark.checkpoint.dir``; that value is always used when present. Only a
-    session that leaves it unset (a test or a laptop run) gets a fresh private folder.
+    A cluster names it in ``spark.checkpoint.dir`` (or with ``setCheckpointDir``). A session in local mode
+    may leave it unset and gets a private folder; on a cluster that is an error, as executors could
+    not read each other's files.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="larder-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    if context.applicationId not in _private:
+        _private[context.applicationId] = tempfile.mkdtemp(prefix="larder-")
+    return _private[context.applicationId]
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path under the checkpoint folder for a written intermediate table."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
-
+_private: dict[str, str] = {}
 
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
 
-
-_counter = _count()
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path under the checkpoint folder that no other run uses."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
