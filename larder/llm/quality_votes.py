@@ -116,7 +116,7 @@ def judge_quality(docs: DataFrame, name: str = "quality") -> DataFrame:
               | (100 * F.col(counts).n_repeat_words > MAX_REPEAT_PERCENT * F.col(counts).n_words))
     seen = with_votes(docs.select("text")).groupBy(code, failed.alias("failed")).count().collect()
     seen = [(row[0], row[2]) for row in seen if not row[1]]  # at most 3 to the power of the rules
-    votes = np.array([[int(v) for v in row[0].split(",")] for row in seen]).reshape(len(seen), -1)
+    votes = np.array([[int(v) for v in row[0].split(",")] for row in seen])
     chances = learn_accuracies(votes, np.array([row[1] for row in seen], dtype=float)) if seen else []
     table = F.create_map(*map(F.lit, chain.from_iterable((row[0], float(p)) for row, p in zip(seen, chances)))) if seen else None
     chance = F.coalesce(table[F.col(code)], F.lit(0.0)) if seen else F.lit(0.0)
