@@ -20,10 +20,10 @@ from larder.llm.folds import held_out
 from larder.llm.texts import read_documents, text_function
 from larder.session import materialize
 
-SIZES = (3, 4, 5, 6)
+SIZES = (3, 4, 5)
 BUCKETS = 1 << 20
 SAMPLE_ROWS = 20_000
-FEATURES = 20_000
+FEATURES = 3000
 THRESHOLD = 0.3
 BLOCK = 1 << 16
 
@@ -37,19 +37,22 @@ class ToxicityModel(NamedTuple):
 
 
 def ngrams(text: str | None) -> np.ndarray:
-    """Buckets of the lower-cased text's character n-grams, each once. Runs of blanks count as one."""
-    plain = " " + " ".join((text or "").lower().split()) + " "
-    found = []
+    """The bucket of every character n-gram of the lower-cased text, in any order and with repeats."""
+    plain, found = f" {(text or '').lower()} ", []
     for at in range(0, len(plain), BLOCK):
         codes = np.frombuffer(plain[at:at + BLOCK + SIZES[-1] - 1].encode("utf-32-le", "surrogatepass"), dtype="<u4")
-        mixed = np.full(len(codes), 7, dtype=np.uint64)
-        for n in range(1, SIZES[-1] + 1):
-            if len(codes) < n:
-                break
-            mixed = mixed[:len(codes) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + codes[n - 1:]
+        mixed = codes
+        for n in range(2, min(SIZES[-1], len(codes)) + 1):
+            mixed = mixed[:-1] * np.uint32(0x9E3779B1) + codes[n - 1:]
             if n in SIZES:
-                found.append(((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(44))
-    return np.unique(np.concatenate(found)).astype(np.int32) if found else np.empty(0, dtype=np.int32)
+                found.append((mixed * np.uint32(0x85EBCA6B)) >> np.uint32(12))
+    return np.concatenate(found) if found else np.empty(0, dtype=np.uint32)
+
+
+def present(text: str | None, known: np.ndarray) -> np.ndarray:
+    """Which of the buckets marked in ``known`` the text has, each once."""
+    found = ngrams(text)
+    return np.unique(found[known[found]])
 
 
 def _bucket_counts(sample: DataFrame) -> DataFrame:
@@ -58,7 +61,7 @@ def _bucket_counts(sample: DataFrame) -> DataFrame:
         totals = np.zeros((2, BUCKETS), dtype=np.int64)
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist()):
-                totals[toxic, ngrams(text.as_py())] += 1
+                totals[toxic, np.unique(ngrams(text.as_py()))] += 1
         used = np.nonzero(totals.any(0))[0]
         yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(t[used]) for t in totals)], ["bucket", "clean", "toxic"])
 
@@ -70,11 +73,11 @@ def _log_ratio(toxic, clean, n_toxic: int, n_clean: int):
     return F.log((toxic + 1) / (n_toxic + 2)) - F.log((clean + 1) / (n_clean + 2))
 
 
-def _fit(rows: list[tuple[int, list[int]]], scale: np.ndarray, penalty: float = 0.02, steps: int = 400) -> tuple[np.ndarray, float]:
+def _fit(rows: list[tuple[int, np.ndarray]], scale: np.ndarray, penalty: float = 0.02, steps: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on scaled 0/1 features by gradient descent with momentum."""
     labels = np.array([r[0] for r in rows], dtype=float)
     row = np.repeat(np.arange(len(rows)), [len(r[1]) for r in rows])
-    feature = np.concatenate([np.asarray(r[1], dtype=np.int64) for r in rows])
+    feature = np.concatenate([r[1] for r in rows])
     weights, intercept, speed, drift = np.zeros(len(scale)), 0.0, np.zeros(len(scale)), 0.0
     squares = np.bincount(row, scale[feature] ** 2, len(rows)).mean() + 1
     for _ in range(steps):
@@ -112,10 +115,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [np.nonzero(np.isin(buckets, ngrams(t.as_py()), assume_unique=True))[0] for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(own, type=pa.list_(pa.int64()))], ["toxic", "features"])
+            own = [number[present(t.as_py(), known)].tobytes() for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(own, type=pa.binary())], ["toxic", "features"])
 
-    rows = sample.mapInArrow(featurise, "toxic int, features array<long>").collect()
+    known, number = np.zeros(BUCKETS, dtype=bool), np.zeros(BUCKETS, dtype=np.int32)
+    known[buckets], number[buckets] = True, np.arange(len(buckets))
+    rows = [(toxic, np.frombuffer(own, dtype=np.int32))
+            for toxic, own in sample.mapInArrow(featurise, "toxic int, features binary").toLocalIterator()]
     return ToxicityModel(buckets, *_fit(rows, scale))
 
 
@@ -125,8 +131,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
     def make():
         table = np.zeros(BUCKETS)
         table[model.buckets] = model.weights
+        known = table != 0
+
         def score(text):
-            return float(1 / (1 + np.exp(-np.clip(model.intercept + table[ngrams(text)].sum(), -30, 30))))
+            return float(1 / (1 + np.exp(-np.clip(model.intercept + table[present(text, known)].sum(), -30, 30))))
         return lambda texts: list(map(score, texts))
 
     return docs.withColumn(name, text_function(make, DoubleType())(F.col("text")))
