@@ -1,7 +1,7 @@
 """Document fingerprints from spot signatures, in DataFrame operations alone.
 
-Running text is full of common words, menus and lists are not. Each common word anchors a
-signature: itself and the two content words that follow it. The set of a document's signatures is
+Running text is full of common words, menus and lists are not. Common words anchor a signature:
+the last of each run of them, and the two content words that follow it. The set of a document's signatures is
 its fingerprint, and sets are compared by their Jaccard likeness. Sets can only be alike if their sizes are;
 so documents are partitioned by the size of their sets, and only neighbouring partitions meet.
 """
@@ -22,8 +22,11 @@ COMMON_WORDS = (
     "von war wie wird zu zum au avec ce dans de du elle en est et il je la le les ne ou par pas pour qui que se "
     "son sur une un al como con del el ella las lo los más no para pero por su una y").split()
 ANCHOR = "|".join(sorted(set(COMMON_WORDS)))
-CHAIN = f"(?<= )(?=((?:{ANCHOR}) (?:(?:{ANCHOR}) )*+[^ ]+ (?:(?:{ANCHOR}) )*+[^ ]+ ))[^ ]+"
-SKIPPED = f"(?<= )(?:(?:{ANCHOR}) )+"
+# Common words are tied to the word after them with "~"; a signature then starts at the last such tie.
+# No pattern repeats a group, so matching takes no deeper stack on longer texts.
+TIED = f"(?<= )({ANCHOR}) "
+CHAIN = "(?<=[ ~])(?=([^ ~]+~[^ ~]+ [^ ]+ ))[^ ~]+~"
+TIES_INSIDE = "(?<= )[^ |]*~"
 
 
 def signatures(text: Column) -> Column:
@@ -33,8 +36,9 @@ def signatures(text: Column) -> Column:
     that also holds for texts without words, null included.
     """
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
-    chains = F.array_join(F.regexp_extract_all(plain, F.lit(CHAIN), F.lit(1)), "|")
-    spots = F.split(F.when(chains == "", F.trim(plain)).otherwise(F.regexp_replace(chains, SKIPPED, "")), r"\|")
+    tied = F.regexp_replace(plain, TIED, "$1~")
+    chains = F.array_join(F.regexp_extract_all(tied, F.lit(CHAIN), F.lit(1)), "|")
+    spots = F.split(F.when(chains == "", F.trim(plain)).otherwise(F.regexp_replace(chains, TIES_INSIDE, "")), r"\|")
     return F.array_sort(F.array_distinct(F.transform(spots, lambda s: F.xxhash64(s))))
 
 

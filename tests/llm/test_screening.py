@@ -137,10 +137,17 @@ def test_similar_documents_equal_a_plain_search(spark):
 
 
 def test_signatures_follow_common_words(spark):
-    row = spark.sql("select 'The quick brown fox and the lazy dog' as text").select(
-        spot_signatures.signatures(F.col("text")).alias("s"),
-        F.array_sort(F.array(*(F.xxhash64(F.lit(t)) for t in ("the quick brown ",)))).alias("w")).first()
-    assert set(row.w) <= set(row.s)
+    text = "The quick brown fox, and of the lazy (by) dog; the end"
+    row = spark.createDataFrame([(text,)], "text string").select(
+        spot_signatures.signatures(F.col("text")),
+        F.array_sort(F.array(*(F.xxhash64(F.lit(t)) for t in ("the~quick brown ", "the~lazy dog ", "by~dog end "))))).first()
+    assert row[0] == row[1]
+
+
+def test_signatures_of_endless_runs(spark):
+    texts = ["the " * 100_000, "the of a " * 50_000 + "cat", "x" * 300_000, "the cat " * 50_000]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in docs.select(F.size(spot_signatures.signatures(F.col("text")))).collect()] == [1, 1, 1, 1]
 
 
 def test_next_row_wraps_around(spark):
