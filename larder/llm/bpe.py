@@ -14,6 +14,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
@@ -31,6 +32,7 @@ class PrefixEncoder:
         for symbols, token in rules.tokens.items():
             self.matches.add_word(symbols, (token, len(symbols)))
         self.matches.make_automaton()
+        self.names = pa.array([rules.names.get(i) for i in range(max(rules.names) + 1)])
         self.words, self.pieces = Memo(self._word), Memo(self.piece)
 
     def piece(self, symbols: str) -> bytes:
@@ -58,9 +60,12 @@ class PrefixEncoder:
         """The ids of a text as 32-bit integers."""
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens' own strings, joined by blanks: these files name no other decoder."""
-        return " ".join(map(self.rules.names.__getitem__, ids))
+        words = self.names.take(ids.flatten())
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(ends, words), " ")
 
 
 @lru_cache(maxsize=2)
@@ -94,10 +99,9 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: st
     spec = ship_file(docs.sparkSession, tokenizer)
 
     def make():
-        decode = prefix_encoder(spec.value).decode
-        return lambda lists: [decode(x) if x else "" for x in lists]
+        return prefix_encoder(spec.value).decode
 
-    return docs.withColumn(text, text_function(make, StringType())(F.col(ids)))
+    return docs.withColumn(text, text_function(make, StringType(), arrow=True)(F.col(ids)))
 
 
 def encoding_digests(spark: SparkSession, location: str, tokenizer: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 SLICE_BYTES = 4 << 20
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 300_000
 MEMO_WORD_CHARS = 200
 
 
@@ -31,10 +31,11 @@ def fresh_name(df: DataFrame, name: str) -> str:
 
 
 def text_function(make: Callable[[], Callable[[list], list | pa.Array]],
-                  returns: DataType | str) -> Callable[[Column], Column]:
+                  returns: DataType | str, arrow: bool = False) -> Callable[[Column], Column]:
     """A column function that sees whole texts (or any other column) in batches.
 
-    ``make()`` runs once per task and gives a function from a list of values to as many results.
+    ``make()`` runs once per task and gives a function from a list of values (with ``arrow``, an Arrow
+    array) to as many results.
     Batches are cut to about 4 MB, so that memory stays bounded whatever the length of the texts.
     The function counts as non-deterministic, which keeps Spark from running it twice when its
     result is both filtered on and returned.
@@ -47,7 +48,8 @@ def text_function(make: Callable[[], Callable[[list], list | pa.Array]],
         for batch in batches:
             step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, SLICE_BYTES))
             for start in range(0, len(batch), step):
-                out = work(batch.slice(start, step).to_pylist())
+                part = batch.slice(start, step)
+                out = work(part if arrow else part.to_pylist())
                 yield out if isinstance(out, pa.Array) else pa.array(out, type=arrow_type)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
@@ -55,16 +57,19 @@ def text_function(make: Callable[[], Callable[[list], list | pa.Array]],
 
 
 class Memo(dict):
-    """Remembers ``compute(word)`` for short words; starts afresh at ``MEMO_ENTRIES`` words."""
+    """Remembers ``compute(word)`` for short words, for at least the last ``MEMO_ENTRIES`` different ones."""
 
     def __init__(self, compute: Callable):
         super().__init__()
-        self.compute = compute
+        self.compute, self.older = compute, {}
 
     def __missing__(self, word):
-        value = self.compute(word)
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
         if len(word) <= MEMO_WORD_CHARS:
             if len(self) >= MEMO_ENTRIES:
+                self.older = dict(self)
                 self.clear()
             self[word] = value
         return value
