@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 SERIAL_EPOCH = "1899-12-30"
 # ... or from this one in workbooks saved with the 1904 date system.
 SERIAL_EPOCH_1904 = "1904-01-01"
+# The serial day numbers of 0001-01-01 and 9999-12-31.
+FIRST_SERIAL_DAY, LAST_SERIAL_DAY = -693593, 2958465
 
 
 def as_date(value) -> _dt.date:
@@ -52,11 +54,12 @@ def month_start(day: Column) -> Column:
 
 def serial_to_date(number: Column, date1904: Column | None = None) -> Column:
     """Spreadsheet serial day number to a date: whole days after 1899-12-30 (after 1904-01-01 when
-    ``date1904`` is true), fraction dropped."""
+    ``date1904`` is true), fraction dropped. NULL for numbers that stand for no date."""
     epoch = F.lit(SERIAL_EPOCH).cast("date")
     if date1904 is not None:
         epoch = F.when(F.coalesce(date1904, F.lit(False)), F.lit(SERIAL_EPOCH_1904).cast("date")).otherwise(epoch)
-    return F.date_add(epoch, F.floor(number).cast("int"))
+    days = F.floor(number)
+    return F.when(days.between(FIRST_SERIAL_DAY, LAST_SERIAL_DAY), F.date_add(epoch, days.try_cast("int")))
 
 
 # ISO 8601 calendar date, optionally followed by a time and a zone designator.
@@ -64,12 +67,20 @@ ISO_DATE_TIME = (r"^\d{4}-\d{2}-\d{2}"
                  r"([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$")
 
 
+def utc_clock(ts: Column) -> Column:
+    """What a clock in UTC shows at an instant, as a TIMESTAMP_NTZ."""
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+
+
 def iso_utc_timestamp(text: Column) -> Column:
     """ISO 8601 date or date-time text as a UTC TIMESTAMP_NTZ (a date alone is midnight, no zone
-    means UTC, an offset is applied); NULL for anything else. Needs a UTC session time zone."""
+    means UTC, an offset is applied); NULL for anything else. The session's time zone doesn't matter."""
     t = F.trim(text)
-    date_only = F.try_to_timestamp(t, F.lit("yyyy-MM-dd"))
+    date_only = F.try_to_timestamp(F.concat(t, F.lit("+00:00")), F.lit("yyyy-MM-ddXXX"))
     normalised = F.regexp_replace(F.regexp_replace(t, " ", "T"), "Z$", "+00:00")
+    zoned = normalised.rlike(r"T.*[+-]\d{2}(:?\d{2})?$")
+    normalised = F.when(zoned, normalised).otherwise(F.concat(normalised, F.lit("+00:00")))
     fraction = F.regexp_extract(normalised, r"\.(\d+)", 1)
     # Pad or cut the fraction to microseconds so one pattern fits every precision.
     fixed = F.when(fraction != "", F.regexp_replace(
@@ -77,7 +88,7 @@ def iso_utc_timestamp(text: Column) -> Column:
     with_time = F.try_to_timestamp(F.coalesce(fixed, normalised),
                                    F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS][XXX][XX][X]"))
     ts = F.when(F.length(t) == 10, date_only).otherwise(with_time)
-    return F.when(t.rlike(ISO_DATE_TIME), ts.cast("timestamp_ntz"))
+    return F.when(t.rlike(ISO_DATE_TIME), utc_clock(ts))
 
 
 def iso_utc_day(text: Column) -> Column:

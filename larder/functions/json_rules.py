@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A decimal number written as text, as a numeric-text value may be (sign, fraction, exponent).
@@ -15,8 +15,18 @@ _NUMBER_TYPES = r"^(BIGINT|INT|INTEGER|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$
 
 
 def parse(body: Column) -> Column:
-    """The body as a VARIANT, NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT, NULL when it is not one valid JSON value.
+
+    The parser stops after the first value. Inside brackets, text behind it is an error or a second
+    element."""
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Lets bodies repeat a key, as JSON does; the last value counts. Spark has only a session setting."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def field(v: Column, name: str) -> Column:

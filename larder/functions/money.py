@@ -12,6 +12,17 @@ AMOUNT = "decimal(10,2)"
 MAX_AMOUNT = "99999999.99"
 
 
+# No amount is kept larger than this; sums of ten thousand such amounts still fit MONEY.
+AMOUNT_CEILING = "999999999999.99"
+
+
+def wide_amount(col: Column) -> Column:
+    """An amount rounded half-up to cents, in a type wider than stored amounts: a value that can't be stored
+    stays larger than any that can, instead of becoming NULL."""
+    ceiling = F.lit(AMOUNT_CEILING).cast(MONEY)
+    return F.when(col > ceiling, ceiling).otherwise(F.round(col, 2).try_cast(MONEY))
+
+
 def cents(col: Column, to: str = MONEY) -> Column:
     """Round half-up to two decimals (Spark's ``round`` on decimals is half-up)."""
     return F.round(col, 2).cast(to)

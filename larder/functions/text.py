@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex for any trailing or leading run of white space (spaces, tabs, line breaks).
-_TRAILING_WS = r"\s+$"
-_LEADING_WS = r"^\s+"
+# White space of every kind: spaces, tabs, line breaks, no-break and other Unicode spaces.
+WHITE = r"[\s\p{Z}\x{FEFF}]"
+_TRAILING_WS = f"{WHITE}+$"
+_LEADING_WS = f"^{WHITE}+"
 
 
 def rtrim_ws(col: Column) -> Column:

@@ -187,7 +187,7 @@ def supplier_price_trend(products: DataFrame, purchases: DataFrame, lines: DataF
                .agg(F.sum("total_price").alias("spent"), F.sum("quantity").alias("quantity"),
                     F.count(F.lit(1)).alias("lines"))
                .join(products.select("product_id", "supplier_id"), "product_id"))
-    cost = (F.col("spent") / F.col("quantity")).cast("double")
+    cost = F.try_divide("spent", "quantity").cast("double")
     w = Window.partitionBy("product_id").orderBy("month")
     with_cost = monthly.withColumn("unit_cost", cost)
     prev = F.lag("unit_cost").over(w)

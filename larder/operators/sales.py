@@ -222,6 +222,7 @@ def late_posted_orders(orders: DataFrame, min_lag_seconds: int = 3600) -> DataFr
     earlier (posting order is ``order_id``). The running maximum is computed in chunks of ids."""
     with_prior = prior_max(orders.select("order_id", "order_date"), "order_id", "order_date", "prior_max")
     lag = F.timestamp_diff("SECOND", F.col("order_date"), F.col("prior_max"))
+    exact = F.timestamp_diff("MICROSECOND", F.col("order_date"), F.col("prior_max"))
     return (with_prior.withColumn("lag_seconds", lag.cast("bigint"))
-            .where(F.col("lag_seconds") > min_lag_seconds)
+            .where(exact > min_lag_seconds * 1_000_000)
             .select("order_id", "order_date", "prior_max", "lag_seconds"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import iso_utc_day, serial_to_date
 from larder.functions.json_rules import NUMERIC_TEXT
+from larder.functions.money import wide_amount
+from larder.functions.text import WHITE, trim_ws
 from larder.operators.catalog import product_name_index
 from larder.operators.scans import SINGLE_WINDOW_ROWS, largest_group, prefix_totals
 
@@ -76,7 +78,7 @@ def _with_header(rows: DataFrame, header_cols=None) -> DataFrame:
 
 def normalise_header(text: Column) -> Column:
     """Trim, lower-case and join white-space runs with '_': ' Reorder  Level ' -> reorder_level."""
-    return F.regexp_replace(F.lower(F.regexp_replace(text, r"^\s+|\s+$", "")), r"\s+", "_")
+    return F.regexp_replace(F.lower(trim_ws(text)), f"{WHITE}+", "_")
 
 
 def normalize_product_rows(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
@@ -159,15 +161,15 @@ def apply_product_defaults(valid: DataFrame, date_systems: DataFrame | None = No
 
     expiry = F.when(_is_number(cell("expiry_date")), serial_to_date(num("expiry_date"), flag)) \
         .otherwise(iso_utc_day(cell("expiry_date")["text"]))
-    price = F.round(num("price"), 2)
+    price = wide_amount(num("price"))
     reorder = num("reorder_level").try_cast("int")
     supplier = num("supplier_id").try_cast("bigint")
     return valid.select(
         "file", "sheet_row",
         cell("name")["text"].alias("name"), cell("category")["text"].alias("category"),
         cell("unit")["text"].alias("unit"),
-        F.round(num("quantity"), 2).try_cast("decimal(18,2)").alias("quantity"),
-        F.when(price != 0, price).try_cast("decimal(10,2)").alias("price"),
+        wide_amount(num("quantity")).alias("quantity"),
+        F.when(price != 0, price).alias("price"),
         expiry.alias("expiry_date"),
         F.when(F.coalesce(reorder, F.lit(0)) == 0, F.lit(10)).otherwise(reorder).cast("int").alias("reorder_level"),
         F.when(supplier != 0, supplier).alias("supplier_id"))
@@ -236,7 +238,7 @@ def validate_sale_rows(parsed: DataFrame, products: DataFrame) -> DataFrame:
     alone with the stock as given."""
     index = product_name_index(products).select("name_key", "product_id")
     stock = products.select(F.col("product_id").alias("_pid"), F.col("quantity").alias("_stock"))
-    lookup = F.lower(F.regexp_replace(F.col("product_name"), r"^\s+|\s+$", ""))
+    lookup = F.lower(trim_ws(F.col("product_name")))
     j = (parsed.join(index, lookup == F.col("name_key"), "left").drop("name_key")
          .join(stock, F.col("product_id") == F.col("_pid"), "left"))
     code = (F.when(F.col("sale_date").isNull() | F.col("product_name").isNull() | F.col("quantity").isNull(), "missing")

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.money import MONEY
+from larder.functions.money import AMOUNT, MONEY
 from larder.operators import maintenance, posting, sheets
 from larder.operators.purchasing import record_bulk_purchases
 from larder.operators.scans import global_prefix, max_or_zero
@@ -98,7 +98,8 @@ def apply_product_defaults(spark: SparkSession, location: str) -> DataFrame:
     """Valid product records typed, with catalog defaults."""
     t = Tables(spark, location)
     recs = product_records(t.workbook_files, t.sheet_rows)
-    return sheets.apply_product_defaults(recs.where(F.col("code").isNull()))
+    typed = sheets.apply_product_defaults(recs.where(F.col("code").isNull()))
+    return typed.withColumn("price", F.col("price").try_cast(AMOUNT))
 
 
 def upsert_products(spark: SparkSession, location: str) -> DataFrame:
