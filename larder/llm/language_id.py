@@ -38,9 +38,12 @@ def learn_dictionaries(docs: DataFrame, texts_per_language: int = SAMPLE_TEXTS)
     """
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0) & F.col("doc_id").isNotNull()
                        & ~held_out(F.col("doc_id"))).select("lang", "text")
-    counts = known.groupBy("lang").count().withColumn("share", F.lit(texts_per_language) / F.col("count"))
+    counts = known.groupBy("lang").count().collect()  # one row per language
+    if not counts:
+        return {}
+    shares = F.create_map(*(F.lit(x) for lang, count in counts for x in (lang, texts_per_language / count)))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = (known.join(counts, "lang").where(draw < F.col("share"))
+    drawn = (known.where(draw < shares[F.col("lang")])
              .select("lang", F.substring("text", 1, EXCERPT_CHARS).alias("text")).distinct())
     found: dict[str, bytes] = {}
     for lang, text in sorted(drawn.collect(), key=lambda row: (row[0], crc32(row[1].encode()))):
