@@ -7,25 +7,25 @@ import json
 import re
 from functools import lru_cache
 
+import regex
 from tokenizers import Tokenizer
 
-# How the library's rules for word pieces read where a text is printable ASCII without special tokens.
-ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+from larder.llm.library_ids import byte_symbols
 
+LATIN_END = "\u0250"
+BYTE_NAMES = {byte: name for name, byte in byte_symbols().items()}
 END = 0xE000  # added to a piece's last symbol where the vocabulary marks word ends
 NEVER = float("inf")
 
 
-def _split_pattern(fields: dict) -> str | None:
-    """The pattern that splits lower-cased text into pieces, as it reads for ASCII; else None."""
+def _plain_pieces(fields: dict) -> regex.Pattern | None:
+    """The pattern that cuts lower-cased words into pieces, if the file works with one; else None."""
     try:
-        kinds = [n["type"] for n in fields["normalizer"]["normalizers"]]
+        lowered = "Lowercase" in [n["type"] for n in fields["normalizer"]["normalizers"]]
         pattern = fields["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
     except (KeyError, TypeError):
         return None
-    if "Lowercase" not in kinds or not fields["model"].get("end_of_word_suffix"):
-        return None
-    return pattern.replace(r"[\p{L}]", "[a-z]").replace(r"[\p{N}]", "[0-9]").replace(r"\p{L}\p{N}", "a-z0-9")
+    return regex.compile(pattern) if lowered and fields["model"].get("end_of_word_suffix") else None
 
 
 class MergeRules:
@@ -40,7 +40,7 @@ class MergeRules:
         model = fields["model"]
         self.suffix = model.get("end_of_word_suffix") or ""
         self.library = Tokenizer.from_str(spec)
-        self.ascii_pieces = ASCII_PIECES if ASCII_PIECES.pattern == _split_pattern(fields) else None
+        self.plain_pieces = _plain_pieces(fields)
         special = {t["content"]: t["id"] for t in fields["added_tokens"]}
         self.special = special
         self.special_split = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
@@ -102,9 +102,11 @@ class MergeRules:
 
         Stretches may be cut from a text at any single blank: the vocabulary drops white space.
         """
-        if (self.ascii_pieces and word.isascii() and word.isprintable()
+        if (self.plain_pieces and word and max(word) < LATIN_END and word.isprintable() and "\u0130" not in word
                 and not (self.special_split and self.special_split.search(word))):
-            return [p[:-1] + chr(ord(p[-1]) + END) for p in self.ascii_pieces.findall(word.lower())]
+            # Latin words are in normal form already and have one lower-case letter for each capital.
+            return [p[:-1] + chr(ord(p[-1]) + END) for p in (
+                piece.encode().decode("latin-1").translate(BYTE_NAMES) for piece in self.plain_pieces.findall(word.lower()))]
         found: list[str | int] = []
         for part in self.special_split.split(word) if self.special_split else [word]:
             if part in self.special:
