@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
-from larder.llm.merges import MergeRules, merge_rules
+from larder.llm.merges import MergeRules, merge_rules, token_names
 from larder.llm.texts import Memo, read_documents, ship_file, text_function, tokenizer_path
 
 
 class PrefixEncoder:
-    """Encodes and decodes with the rules of one tokenizer file (white space is dropped)."""
+    """Encodes with the rules of one tokenizer file (white space is dropped)."""
 
     def __init__(self, rules: MergeRules):
         self.rules = rules
@@ -32,20 +32,21 @@ class PrefixEncoder:
         for symbols, token in rules.tokens.items():
             self.matches.add_word(symbols, (token, len(symbols)))
         self.matches.make_automaton()
-        self.names = pa.array([rules.names.get(i) for i in range(max(rules.names) + 1)])
-        self.words, self.pieces = Memo(self._word), Memo(self.piece)
+        self.words, self.plain = Memo(self._word), Memo(lambda piece: self.piece(rules.plain_symbols(piece)))
 
     def piece(self, symbols: str) -> bytes:
-        last = array("i", [-1]) * (len(symbols) + 1)
-        size = array("i", [0]) * (len(symbols) + 1)
+        last: list[int | None] = [None] * (len(symbols) + 1)
+        size = [0] * (len(symbols) + 1)
         apart = self.rules.apart
         for end, (token, length) in self.matches.iter(symbols):
-            start = end + 1 - length
-            if last[end + 1] < 0 and (start == 0 or (last[start] >= 0 and apart(last[start], token))):
-                last[end + 1], size[end + 1] = token, length
+            end += 1
+            if last[end] is None:
+                before = last[end - length]
+                if end == length or (before is not None and apart[before, token]):
+                    last[end], size[end] = token, length
         ids, at = array("i"), len(symbols)
         while at:
-            if last[at] < 0:
+            if last[at] is None:
                 raise ValueError("the vocabulary lacks a symbol of this text")
             ids.append(last[at])
             at -= size[at]
@@ -53,13 +54,23 @@ class PrefixEncoder:
         return ids.tobytes()
 
     def _word(self, word: str) -> bytes:
-        return b"".join(array("i", [p]).tobytes() if isinstance(p, int) else self.pieces[p]
+        return b"".join(array("i", [p]).tobytes() if isinstance(p, int) else self.piece(p)
                         for p in self.rules.pieces(word))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
+        plain = self.rules.plain_pieces(text)
+        if plain is not None:
+            return b"".join(map(self.plain.__getitem__, plain))
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
+
+class Decoder:
+    """Decodes with the vocabulary of one tokenizer file."""
+
+    def __init__(self, spec: str):
+        self.names = pa.array(token_names(spec))
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The tokens' own strings, joined by blanks: these files name no other decoder."""
         words = self.names.take(ids.flatten())
@@ -73,6 +84,11 @@ def prefix_encoder(spec: str) -> PrefixEncoder:
     return PrefixEncoder(merge_rules(spec))
 
 
+@lru_cache(maxsize=2)
+def decoder(spec: str) -> Decoder:
+    return Decoder(spec)
+
+
 def int_lists(chunks: list[bytes]) -> pa.Array:
     """Lists of 32-bit integers from their bytes."""
     ends = np.cumsum([0, *(len(c) // 4 for c in chunks)]).astype(np.int32)
@@ -99,7 +115,7 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: st
     spec = ship_file(docs.sparkSession, tokenizer)
 
     def make():
-        return prefix_encoder(spec.value).decode
+        return decoder(spec.value).decode
 
     return docs.withColumn(text, text_function(make, StringType(), arrow=True)(F.col(ids)))
 

@@ -12,13 +12,15 @@ from tokenizers import Tokenizer
 
 from larder.llm.library_ids import byte_symbols
 
-LATIN_END = "\u0250"
+# Characters beyond Latin text: they may need the library's normal form or its lower-casing.
+NOT_PLAIN = re.compile("[^\t\n\r\x20-\x7e\xa1-\xac\xae-\u012f\u0131-\u024f]")
 BYTE_NAMES = {byte: name for name, byte in byte_symbols().items()}
 END = 0xE000  # added to a piece's last symbol where the vocabulary marks word ends
 NEVER = float("inf")
+MAX_PAIRS = 1_000_000
 
 
-def _plain_pieces(fields: dict) -> regex.Pattern | None:
+def _plain_pattern(fields: dict) -> regex.Pattern | None:
     """The pattern that cuts lower-cased words into pieces, if the file works with one; else None."""
     try:
         lowered = "Lowercase" in [n["type"] for n in fields["normalizer"]["normalizers"]]
@@ -28,6 +30,20 @@ def _plain_pieces(fields: dict) -> regex.Pattern | None:
     return regex.compile(pattern) if lowered and fields["model"].get("end_of_word_suffix") else None
 
 
+class Apart(dict):
+    """For a pair of tokens, whether the second can follow the first within a piece."""
+
+    def __init__(self, rules: MergeRules):
+        super().__init__()
+        self.rules = rules
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) > MAX_PAIRS:
+            self.clear()
+        found = self[pair] = self.rules.first_across(*pair) == NEVER
+        return found
+
+
 class MergeRules:
     """The vocabulary of a BPE tokenizer file, with tokens written as strings of symbols.
 
@@ -40,11 +56,10 @@ class MergeRules:
         model = fields["model"]
         self.suffix = model.get("end_of_word_suffix") or ""
         self.library = Tokenizer.from_str(spec)
-        self.plain_pieces = _plain_pieces(fields)
+        self.plain = _plain_pattern(fields)
         special = {t["content"]: t["id"] for t in fields["added_tokens"]}
         self.special = special
         self.special_split = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.names = {i: name for name, i in model["vocab"].items()} | {i: s for s, i in special.items()}
         ids = {self.symbols(name): i for name, i in model["vocab"].items() if name not in special}
         self.rank: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int, int]] = {}
@@ -53,13 +68,13 @@ class MergeRules:
             a, b = ids[self.symbols(left)], ids[self.symbols(right)]
             self.rank[a, b] = rank
             self.parts[ids[self.symbols(left + right)]] = (a, b, rank)
-        self._apart: dict[tuple[int, int], bool] = {}
+        self.apart = Apart(self)
         reachable: dict[int, bool] = {}
         for token in ids.values():  # merges are listed after those that make their parts
             if token not in self.parts:
                 reachable[token] = True
         for token, (a, b, rank) in self.parts.items():
-            reachable[token] = reachable[a] and reachable[b] and self._first_across(a, b) >= rank
+            reachable[token] = reachable[a] and reachable[b] and self.first_across(a, b) >= rank
         self.tokens = {s: i for s, i in ids.items() if reachable[i]}
 
     def symbols(self, name: str) -> str:
@@ -78,7 +93,7 @@ class MergeRules:
             taken = self.parts[token][2]
             token = self.parts[token][side]
 
-    def _first_across(self, a: int, b: int) -> float:
+    def first_across(self, a: int, b: int) -> float:
         first = NEVER
         lefts, rights = self._edge(a, 1), self._edge(b, 0)
         for x, x_taken in lefts:
@@ -88,25 +103,26 @@ class MergeRules:
                     first = min(first, rank)
         return first
 
-    def apart(self, a: int, b: int) -> bool:
-        """Whether token ``b`` can follow token ``a`` within a piece."""
-        known = self._apart.get((a, b))
-        if known is None:
-            if len(self._apart) > 2_000_000:
-                self._apart.clear()
-            known = self._apart[a, b] = self._first_across(a, b) == NEVER
-        return known
+    def plain_pieces(self, text: str) -> list[str] | None:
+        """The pieces of a whole text in lower case, if it is Latin without special tokens and the
+        vocabulary allows it; else None. Such texts are in normal form already."""
+        if self.plain is None or NOT_PLAIN.search(text) or (self.special_split and self.special_split.search(text)):
+            return None
+        return self.plain.findall(text.lower())
+
+    def plain_symbols(self, piece: str) -> str:
+        """One of the ``plain_pieces`` as a symbol string."""
+        symbols = piece.encode().decode("latin-1").translate(BYTE_NAMES)
+        return symbols[:-1] + chr(ord(symbols[-1]) + END)
 
     def pieces(self, word: str) -> list[str | int]:
         """The pieces of a stretch of text as symbol strings; ids for special tokens.
 
         Stretches may be cut from a text at any single blank: the vocabulary drops white space.
         """
-        if (self.plain_pieces and word and max(word) < LATIN_END and word.isprintable() and "\u0130" not in word
-                and not (self.special_split and self.special_split.search(word))):
-            # Latin words are in normal form already and have one lower-case letter for each capital.
-            return [p[:-1] + chr(ord(p[-1]) + END) for p in (
-                piece.encode().decode("latin-1").translate(BYTE_NAMES) for piece in self.plain_pieces.findall(word.lower()))]
+        plain = self.plain_pieces(word)
+        if plain is not None:
+            return list(map(self.plain_symbols, plain))
         found: list[str | int] = []
         for part in self.special_split.split(word) if self.special_split else [word]:
             if part in self.special:
@@ -118,6 +134,13 @@ class MergeRules:
         return found
 
 
+def token_names(spec: str) -> list[str | None]:
+    """The string of every token of a tokenizer file, by id."""
+    fields = json.loads(spec)
+    names = {i: name for name, i in fields["model"]["vocab"].items()} | {t["id"]: t["content"] for t in fields["added_tokens"]}
+    return [names.get(i) for i in range(max(names) + 1)]
+
+
 @lru_cache(maxsize=2)
 def merge_rules(spec: str) -> MergeRules:
     """The rules of a tokenizer file, made once in each Python worker."""

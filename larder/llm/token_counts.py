@@ -52,7 +52,7 @@ class CountTransducer:
         self.rules = rules
         self.starts = {s[:n] for s in rules.tokens for n in range(len(s) + 1)}
         self._begin()
-        self.words, self.pieces = Memo(self._word), Memo(self.piece)
+        self.words, self.plain = Memo(self._word), Memo(lambda piece: self.piece(rules.plain_symbols(piece)))
 
     def _begin(self) -> None:
         self.start = State("", (None,), (0,))
@@ -62,7 +62,7 @@ class CountTransducer:
         grown = state.open + symbol
         for at in range(len(grown)):
             token = self.rules.tokens.get(grown[at:])
-            if token is not None and (state.lasts[at] is None or self.rules.apart(state.lasts[at], token)):
+            if token is not None and (state.lasts[at] is None or self.rules.apart[state.lasts[at], token]):
                 change = state.counts[at] + 1
                 break
         else:
@@ -85,12 +85,15 @@ class CountTransducer:
         return tokens
 
     def _word(self, word: str) -> int:
-        return sum(1 if isinstance(p, int) else self.pieces[p] for p in self.rules.pieces(word))
+        return sum(1 if isinstance(p, int) else self.piece(p) for p in self.rules.pieces(word))
 
     def chunk(self, text: str) -> ChunkMap:
         words = text.replace("\n", " ").split(" ")
         if len(words) == 1:
             return ChunkMap(text, 0, None)
+        plain = self.rules.plain_pieces(text[len(words[0]):len(text) - len(words[-1])])
+        if plain is not None:
+            return ChunkMap(words[0], sum(map(self.plain.__getitem__, plain)), words[-1])
         return ChunkMap(words[0], sum(map(self.words.__getitem__, words[1:-1])), words[-1])
 
     def join(self, a: ChunkMap, b: ChunkMap) -> ChunkMap:
