@@ -30,10 +30,13 @@ def product_name_index(products: DataFrame) -> DataFrame:
 
 
 def products_by_name(products: DataFrame, names: DataFrame, name_col: str = "name") -> DataFrame:
-    """For each row of ``names``, the single product a case-blind lookup of ``name_col`` returns
-    (lowest id), or NULLs; rows never multiply because the index has one row per key."""
-    index = product_name_index(products).select("name_key", F.col("product_id").alias("match_id"))
-    return names.join(index, name_key(F.col(name_col)) == F.col("name_key"), "left").drop("name_key")
+    """The product that each distinct name in ``names`` refers to: ``name_key`` and the product's columns.
+    Names match case-blind without trailing white space; of several holders the lowest id counts.
+    Unknown and NULL names give no row."""
+    wanted = names.select(name_key(F.col(name_col)).alias("name_key")).distinct()
+    held = products.withColumn("name_key", name_key(F.col("name"))).join(wanted, "name_key", "left_semi")
+    return (held.groupBy("name_key").agg(F.min_by(F.struct(*PRODUCT_COLUMNS), "product_id").alias("p"))
+            .select("name_key", "p.*"))
 
 
 def duplicate_product_names(products: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from larder.operators.pairing import fan_out
 from larder.operators.scans import attach_totals
 
 DATE_LABEL = "EEEE, d MMMM yyyy"
+REPORT_TYPES = ("daily", "weekly", "monthly", "custom")
 
 
 def daily_kpis_for(orders: DataFrame, items: DataFrame, day) -> DataFrame:
@@ -92,6 +93,27 @@ def report_outbox(digest: DataFrame, recipients: DataFrame, report_type: str = "
     return fan_out(to, msg).select("recipient_id", "email", "report_type", "report_day", "subject", "payload")
 
 
+def manual_report_outbox(orders: DataFrame, items: DataFrame, products: DataFrame, chosen: DataFrame,
+                         report_type: str, start=None, end=None) -> DataFrame:
+    """One message for each of the ``chosen`` recipients (``recipient_id, email``) with a daily, weekly,
+    monthly or custom sales report. A daily report needs one date, the others both."""
+    if report_type not in REPORT_TYPES:
+        raise ValueError(f"unknown report type: {report_type}")
+    if start is None or (end is None and report_type != "daily"):
+        raise ValueError("a report needs its start and end dates")
+    first, last = as_date(start), as_date(start if end is None else end)
+    subject = f"\U0001F4CA {report_type.capitalize()} Sales Report"
+    if report_type == "daily":
+        digest = daily_digest(orders, items, products, first)[0]
+        subject += f" - {first.day}/{first.month}/{first.year}"
+    else:
+        digest = period_digest(orders, items, products, first, last)
+    message = digest.select(
+        F.lit(report_type).alias("report_type"), F.lit(first).alias("start_date"), F.lit(last).alias("end_date"),
+        F.lit(subject).alias("subject"), "total_revenue", "total_orders", F.to_json(F.struct(*digest.columns)).alias("payload"))
+    return fan_out(chosen, message).select("recipient_id", "email", *message.columns)
+
+
 def as_sections(sections: dict[str, DataFrame]) -> DataFrame:
     """Several report sections as one DataFrame of ``section, row`` (each row as JSON text)."""
     out = None

@@ -8,6 +8,7 @@ defaults of ``larder.plans.defaults``. Each returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import alerts, catalog, forecast, insights, purchases, sales, sketches
 from larder.plans import defaults as D
@@ -161,6 +162,22 @@ def stock_movement_by_product(spark: SparkSession, location: str, start=D.PERIOD
 # Catalog
 
 
+def products_by_id(spark: SparkSession, location: str, ids=None) -> DataFrame:
+    """Catalog rows of the given products; without ``ids``, of those that stored patches name."""
+    t = Tables(spark, location)
+    return catalog.products_by_id(t.products, t.product_patches if ids is None else ids)
+
+
+def products_by_name(spark: SparkSession, location: str, names=None) -> DataFrame:
+    """The product that each name refers to; without ``names``, for the names that stored patches ask for."""
+    t = Tables(spark, location)
+    if names is None:
+        wanted = t.product_patches.select(F.get_json_object("body", "$.name").alias("name"))
+    else:
+        wanted = spark.createDataFrame([(name,) for name in names], "name string")
+    return catalog.products_by_name(t.products, wanted)
+
+
 def product_name_index(spark: SparkSession, location: str) -> DataFrame:
     """Each case-blind name with the product a lookup returns."""
     return catalog.product_name_index(Tables(spark, location).products)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import alerts, digests, purchases, sales
 from larder.plans import defaults as D
-from larder.sources.sinks import export_report
+from larder.sources.sinks import export_report, publish_batch
 from larder.sources.tables import Tables
 
 
@@ -65,18 +65,49 @@ def report_outbox(spark: SparkSession, location: str, day=D.REPORT_DAY) -> DataF
     return digests.report_outbox(digest, t.alert_recipients)
 
 
+def list_recipients(spark: SparkSession, location: str, active: bool = True) -> DataFrame:
+    """The mail list: enabled recipients, or all of them."""
+    return alerts.list_recipients(Tables(spark, location).alert_recipients, active)
+
+
 def select_recipients(spark: SparkSession, location: str, ids=None) -> DataFrame:
     """Recipients named for a manual report. Without ``ids``, those addressed by the latest manual
     report run in the delivery log."""
     t = Tables(spark, location)
-    if ids is None:
-        manual = t.deliveries.where(F.col("type").startswith("manual_"))
-        latest = manual.agg(F.max_by("run_id", "attempted_at")).first()[0]
-        ids = [r[0] for r in manual.where(F.col("run_id") == latest).select("recipient_id").distinct().collect()]
-    return alerts.select_recipients(t.alert_recipients, ids)
+    return alerts.select_recipients(t.alert_recipients,
+                                    alerts.latest_manual_recipients(t.deliveries) if ids is None else ids)
+
+
+def manual_report_outbox(spark: SparkSession, location: str, report_type: str = "custom", start=D.PERIOD_START,
+                         end=D.PERIOD_END, ids=None) -> DataFrame:
+    """A sales report addressed to recipients chosen by hand (see ``select_recipients``), disabled ones
+    included."""
+    t = Tables(spark, location)
+    return digests.manual_report_outbox(t.sales_orders, t.sales_items, t.products,
+                                        select_recipients(spark, location, ids), report_type, start, end)
 
 
 def log_deliveries(spark: SparkSession, location: str) -> DataFrame:
     """Alert-log rows for every successful delivery."""
     t = Tables(spark, location)
     return alerts.log_deliveries(t.deliveries, alerts.low_stock_summaries(t.products))
+
+
+def publish_daily_digest(spark: SparkSession, location: str, out_root: str, batch_id: str, day=D.REPORT_DAY) -> None:
+    """Publish a day's digest with the day's sale lines and the newest products as one batch under
+    ``out_root`` (a replay of the same batch id writes nothing)."""
+    t = Tables(spark, location)
+    digest, lines, newest = digests.daily_digest(t.sales_orders, t.sales_items, t.products, day)
+    publish_batch(spark, out_root, batch_id, {"daily_digest": digest, "day_lines": lines, "newest_products": newest})
+
+
+def publish_alert_log(spark: SparkSession, location: str, out_root: str, batch_id: str) -> None:
+    """Publish the alert-log rows of all successful deliveries as one batch."""
+    publish_batch(spark, out_root, batch_id, {"alert_logs": log_deliveries(spark, location)})
+
+
+def publish_recipient_settings(spark: SparkSession, location: str, out_root: str, batch_id: str) -> None:
+    """Publish the mail list after all requested changes of settings as one batch."""
+    t = Tables(spark, location)
+    changed = alerts.update_recipient_settings(t.alert_recipients, t.recipient_updates)
+    publish_batch(spark, out_root, batch_id, {"alert_recipients": changed})
