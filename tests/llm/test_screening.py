@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from larder.llm import language_id, license_scan, quality_votes, simhash, spot_signatures, toxicity
 from larder.llm.components import components
+from larder.llm.folds import held_out
 
 LONG = "Once upon a time the old miller and his cat walked to the market by the river. " * 3
 
@@ -168,6 +169,27 @@ def test_models_on_held_out_rows(spark, data_root):
     assert scored.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.93
 
 
+def test_repeats_make_a_text_toxic(spark):
+    """Made-up texts that all hold the same word; only the toxic ones keep repeating it. The dashes keep
+    n-grams from spanning words, so that a repeat brings no new ones."""
+    rng = random.Random(5)
+    stock = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(200)]
+    rows = []
+    for i in range(400):
+        words = rng.choices(stock, k=rng.randrange(100, 300)) + ["stumpf"] * (6 if i % 4 == 0 else 1)
+        rng.shuffle(words)
+        rows.append((i, " ------ ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs.drop("toxic"), docs.drop("text")))
+    unseen = scored.where(held_out(F.col("doc_id"))).select("toxic", (F.col("score") >= toxicity.THRESHOLD).cast("int")).collect()
+    assert sum(toxic == guess for toxic, guess in unseen) > 0.95 * len(unseen)
+
+
+def test_repeats_are_counted_across_block_bounds():
+    text = "abcdefg " * 20_000
+    assert len(toxicity.ngrams(text)) == sum(len(text) + 1 - n + 1 for n in toxicity.SIZES)
+
+
 def test_odd_rows_have_results(odd, spark):
     judged = quality_votes.judge_quality(odd)
     assert judged.count() == odd.count() and not judged.where("text is null").first().quality.kept
