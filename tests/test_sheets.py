@@ -142,3 +142,52 @@ def test_1904_date_system(spark):
            sheets.parse_sale_fields(sheets.resolve_sale_aliases(files, rows), systems).collect()}
     assert got == {"s.xlsx": dt.date(1904, 1, 1) + dt.timedelta(days=1000),
                    "t.xlsx": dt.date(1899, 12, 30) + dt.timedelta(days=1000)}
+
+
+def workbook(sheet: str, strings: str = "", **others: bytes) -> bytes:
+    """A made-up workbook with the given rows and shared strings."""
+    import io
+    import zipfile
+
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{rel}"><sheets><sheet name="a" sheetId="1" r:id="x"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="x" Target="worksheets/sheet1.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet {main}><sheetData>{sheet}</sheetData></worksheet>")
+        z.writestr("xl/sharedStrings.xml", f"<sst {main}>{strings}</sst>")
+        for name, data in others.items():
+            z.writestr(f"xl/{name}", data)
+    return buf.getvalue()
+
+
+def texts(content: bytes) -> list:
+    from larder.sources.workbooks import decode_xlsx
+
+    return [(at, [c and c["text"] for c in cells]) for at, cells in decode_xlsx(content)]
+
+
+def test_workbook_cells_without_positions():
+    sheet = '<row><c><v>1</v></c><c/><c t="s"><v>0</v></c></row><row r="5"><c r="C5"><v>2</v></c><c><v>3</v></c></row><row><c><v>4</v></c></row>'
+    strings = "<si><r><t>Green </t></r><r><t>tea</t></r><rPh sb=\"0\" eb=\"1\"><t>hint</t></rPh></si>"
+    assert texts(workbook(sheet, strings)) == [(1, ["1", None, "Green tea"]), (5, [None, None, "2", "3"]), (6, ["4"])]
+
+
+def test_workbook_above_256_mib_unpacked():
+    assert texts(workbook("<row><c><v>1</v></c></row>", picture=bytes(257 << 20))) == [(1, ["1"])]
+
+
+def test_damaged_workbook_gives_one_error(monkeypatch):
+    import pandas as pd
+
+    from larder.sources import workbooks
+
+    monkeypatch.setattr(workbooks, "BATCH_CELLS", 10)
+    row = "<row><c><v>1</v></c></row>"
+    files = pd.DataFrame({"path": ["whole", "damaged"], "content": [workbook(row * 50), workbook(row * 50 + "<row>")]})
+    parts = list(workbooks._decode_batches([files]))
+    found = pd.concat(parts)
+    assert len(parts) > 5 and found["file"].tolist() == ["whole"] * 50 + ["damaged"]
+    assert found["error"].notna().tolist() == [False] * 50 + [True]
