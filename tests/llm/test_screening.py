@@ -165,8 +165,13 @@ def test_models_on_held_out_rows(spark, data_root):
     documents, labels = (spark.read.parquet(f"{location}/{name}.parquet") for name in ("documents", "labels"))
     guessed = language_id.corpus_languages(spark, location).join(documents.select("doc_id", "lang"), "doc_id").where("held_out")
     assert guessed.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
-    scored = toxicity.corpus_toxicity(spark, location).join(labels.select("doc_id", "toxic"), "doc_id").where("held_out")
-    assert scored.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.93
+    scored = (toxicity.corpus_toxicity(spark, location).where("held_out").join(labels.select("doc_id", "toxic"), "doc_id")
+              .join(documents.select("doc_id", "lang"), "doc_id").select("lang", "toxic", "predicted").collect())
+    assert sum(r.toxic == r.predicted for r in scored) > 0.93 * len(scored)
+    for lang in ("de", "en", "es", "fr"):
+        times = Counter((r.toxic, r.predicted) for r in scored if r.lang == lang)
+        assert times[1, 1] > 0.9 * (times[1, 1] + times[1, 0]), f"recall, {lang}: {times}"
+        assert times[1, 1] > 0.9 * (times[1, 1] + times[0, 1]), f"precision, {lang}: {times}"
 
 
 def test_repeats_make_a_text_toxic(spark):
