@@ -7,13 +7,16 @@ far back as its windows reach, so one string stands for a stretch of about forty
 
 Tasks sort their own strings and cut the runs at common bounds; the pieces of one range meet in one task, which merges
 them. A string found twice is a repeat throughout. Neighbours that share their seed but differ later, or earlier,
-mark the edges of repeats: there the windows are told apart one by one.
+mark the edges of repeats: there the windows are told apart one by one, in the same task if all strings with the seed
+lie there and are few, or else by a shuffle of the windows.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +31,18 @@ from larder.llm.suffix_runs import decode, front_code, merge
 from larder.llm.texts import SLICE_BYTES, fresh_name, read_documents, text_function
 from larder.session import materialize
 
-SEED = 120
+SEED = 64
 RUN_STRINGS = 100_000
 RANGE_STRINGS = 100_000
 SAMPLES = 4
+GROUP_STRINGS = 2_000
 
 SEEDS = pa.schema([("row", pa.string()), ("seed", pa.int64())])
 PLACES = pa.schema([("row", pa.string()), ("start", pa.int64()), ("windows", pa.int32()), ("id", pa.binary()),
                     ("string", pa.binary())])
 RUNS = pa.schema([("range", pa.int32()), ("shared", pa.list_(pa.int32())), ("rest", pa.list_(pa.binary()))])
-EDGES = pa.schema([("id", pa.binary()), ("group", pa.int64()), ("window", pa.int64()), ("at", pa.int32())])
+EDGES = pa.schema([("id", pa.binary()), ("group", pa.int64()), ("window", pa.int64()), ("first", pa.int32()),
+                   ("last", pa.int32())])
 
 FACTOR = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(7).integers(0, 2**63, 256, dtype=np.uint64)
@@ -177,29 +182,54 @@ def edge_windows(string: bytes, length: int) -> tuple[int, list[int]]:
             [hashed(text[at:at + length]) - (1 << 63) for at in range(len(text) - length + 1)])
 
 
+def settle(strings: list[bytes], length: int) -> Iterator[tuple]:
+    """The first and last repeated window of strings with one seed, when there are no others."""
+    windows = [edge_windows(string, length)[1] for string in strings]
+    counts = Counter(chain.from_iterable(windows))
+    for string, own in zip(strings, windows):
+        again = [at for at, window in enumerate(own) if counts[window] > 1]
+        if again:
+            yield xxhash.xxh3_128_digest(string), None, None, again[0], again[-1]
+
+
+def list_windows(strings: list[bytes], length: int) -> Iterator[tuple]:
+    """All windows of strings, to be counted with those of other tasks."""
+    for string in strings:
+        group, windows = edge_windows(string, length)
+        name = xxhash.xxh3_128_digest(string)
+        yield from ((name, group, window, at, at) for at, window in enumerate(windows))
+
+
 def _merge_runs(length: int):
-    """The windows of all strings that share their seed, but not all, with a neighbour. What lies beyond the first
-    and the last string of a range is not known here, so these two always count as such."""
-    def edges(strings):
-        rows = []
-        for string in strings:
-            group, windows = edge_windows(string, length)
-            name = xxhash.xxh3_128_digest(string)
-            rows += [(name, group, window, at) for at, window in enumerate(windows)]
-        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), EDGES)], schema=EDGES)
+    """Rows of ``EDGES`` for strings that share their seed with others: the repeated windows of each, or every window
+    (with ``group`` and ``window``) where strings with the same seed may lie in other ranges or are too many to hold."""
+    def groups(runs):
+        """Strings with one seed, and whether they are all there are."""
+        strings, whole = [], False
+        for shared, string, _ in merge(runs):
+            if strings and shared < SEED:
+                yield strings, whole
+                strings, whole = [], True
+            elif len(strings) > GROUP_STRINGS:
+                yield strings[:-1], False
+                strings, whole = strings[-1:], False
+            if not strings or string != strings[-1]:
+                strings.append(string)
+        yield strings, False
 
     def merged(runs):
-        found, last, near = [], None, True
-        for shared, string, _ in merge(runs):
-            if string == last:
-                continue
-            if last is not None and (near or shared >= SEED):
-                found.append(last)
-            near, last = last is None or shared >= SEED, string
-            if len(found) >= 1000:
-                yield edges(found)
-                found = []
-        yield edges([*found, last])
+        rows = []
+        for strings, whole in groups(runs):
+            if not whole or len(strings) > 1:
+                rows += (settle if whole else list_windows)(strings, length)
+            if len(rows) > RUN_STRINGS:
+                yield table(rows)
+                rows = []
+        if rows:
+            yield table(rows)
+
+    def table(rows):
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), EDGES)], schema=EDGES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, runs = None, []
@@ -239,7 +269,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text", key:
         F.octet_length(text) >= length)
     seeds = materialize(texts.mapInArrow(_find_seeds(length), from_arrow_schema(SEEDS)), "seeds")
     sizes = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    known = (join_by_size(seeds.distinct(), sizes, "seed", "size", seeds.count())
+    known = (join_by_size(seeds, sizes, "seed", "size", seeds.count())
              .groupBy("row").agg(F.collect_list("seed").alias("seeds")))
     places = materialize(texts.join(known, "row").mapInArrow(_find_places(length), from_arrow_schema(PLACES)), "places")
 
@@ -248,16 +278,17 @@ def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text", key:
     edges = materialize(runs.repartition("range").sortWithinPartitions("range")
                         .mapInArrow(_merge_runs(length), from_arrow_schema(EDGES)), "edges")
 
-    sizes = places.groupBy("id").agg(F.count(F.lit(1)).alias("size"), F.first("windows").alias("windows"))
-    again = sizes.where("size > 1").select("id", "size", F.lit(0).alias("first"), (F.col("windows") - 1).alias("last"))
-    counted = edges.join(sizes.select("id", "size"), "id")
-    twice = (counted.groupBy("group", "window").agg(F.sum("size").alias("copies"), F.count(F.lit(1)).alias("texts"))
-             .where("copies > 1").withColumn("pair", F.struct("group", "window")))
-    partly = (join_by_size(counted.where("size = 1").select("id", "at", F.struct("group", "window").alias("pair")),
-                           twice.select("pair", "texts"), "pair", "texts", edges.count())
-              .groupBy("id").agg(F.lit(1).cast("long").alias("size"), F.min("at").alias("first"),
-                                 F.max("at").alias("last")))
-    return (join_by_size(places.select("row", "start", "id"), again.unionByName(partly), "id", "size", places.count())
+    apart = edges.where("window is not null").withColumn("pair", F.struct("group", "window"))
+    twice = apart.groupBy("pair").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    edge = (edges.where("window is null").select("id", "first", "last")
+            .unionByName(join_by_size(apart, twice, "pair", "texts", edges.count()).select("id", "first", "last"))
+            .groupBy("id").agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    copied = F.col("size") > 1
+    found = (places.groupBy("id").agg(F.count(F.lit(1)).alias("size"), F.first("windows").alias("windows"))
+             .join(edge, "id", "left").where(copied | F.col("first").isNotNull())
+             .select("id", "size", F.when(copied, 0).otherwise(F.col("first")).alias("first"),
+                     F.when(copied, F.col("windows") - 1).otherwise(F.col("last")).alias("last")))
+    return (join_by_size(places.select("row", "start", "id"), found, "id", "size", places.count())
             .groupBy("row").agg(F.collect_list(F.array(F.col("start") + F.col("first"),
                                                        F.col("start") + F.col("last") + length)).alias("spans")))
 
