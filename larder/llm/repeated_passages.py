@@ -35,7 +35,7 @@ SEED = 64
 RUN_STRINGS = 100_000
 RANGE_STRINGS = 100_000
 SAMPLES = 4
-GROUP_STRINGS = 2_000
+GROUP_STRINGS = 20_000
 
 SEEDS = pa.schema([("row", pa.string()), ("seed", pa.int64())])
 PLACES = pa.schema([("row", pa.string()), ("start", pa.int64()), ("windows", pa.int32()), ("id", pa.binary()),
@@ -200,12 +200,13 @@ def list_windows(strings: list[bytes], length: int) -> Iterator[tuple]:
         yield from ((name, group, window, at, at) for at, window in enumerate(windows))
 
 
-def _merge_runs(length: int):
+def _merge_runs(length: int, bounds: list[bytes]):
     """Rows of ``EDGES`` for strings that share their seed with others: the repeated windows of each, or every window
     (with ``group`` and ``window``) where strings with the same seed may lie in other ranges or are too many to hold."""
-    def groups(runs):
-        """Strings with one seed, and whether they are all there are."""
-        strings, whole = [], False
+    def groups(number, runs):
+        """Strings with one seed, and whether they are all there are: a bound longer than a seed cuts a group."""
+        starts, stops = (len(bound) <= SEED for bound in (b"", *bounds, b"")[number:number + 2])
+        strings, whole = [], starts
         for shared, string, _ in merge(runs):
             if strings and shared < SEED:
                 yield strings, whole
@@ -215,11 +216,11 @@ def _merge_runs(length: int):
                 strings, whole = strings[-1:], False
             if not strings or string != strings[-1]:
                 strings.append(string)
-        yield strings, False
+        yield strings, whole and stops
 
-    def merged(runs):
+    def merged(number, runs):
         rows = []
-        for strings, whole in groups(runs):
+        for strings, whole in groups(number, runs):
             if not whole or len(strings) > 1:
                 rows += (settle if whole else list_windows)(strings, length)
             if len(rows) > RUN_STRINGS:
@@ -237,22 +238,24 @@ def _merge_runs(length: int):
             for row in range(batch.num_rows):
                 number = batch.column("range")[row].as_py()
                 if number != current and runs:
-                    yield from merged(runs)
+                    yield from merged(current, runs)
                     runs = []
                 current = number
                 runs.append(decode(batch.column("shared")[row].as_py(), batch.column("rest")[row].as_py()))
         if runs:
-            yield from merged(runs)
+            yield from merged(current, runs)
     return run
 
 
 def _bounds(strings: DataFrame) -> list[bytes]:
-    """Strings that cut all others into ranges of like size: ``SAMPLES`` for each range are looked at here."""
+    """Strings that cut all others into ranges of like size: ``SAMPLES`` for each range are looked at here. Bounds lie
+    between groups with one seed, but for groups that fill more than a range."""
     count = strings.count()
     ranges = max(count // RANGE_STRINGS, min(count // 1000, strings.sparkSession.sparkContext.defaultParallelism)) + 1
     step = max(count // (ranges * SAMPLES), 1)
     sample = sorted(bytes(r.string) for r in strings.where(F.pmod(F.xxhash64("string"), F.lit(step)) == 0).collect())
-    return sorted({sample[len(sample) * i // ranges] for i in range(1, ranges)}) if sample else []
+    cuts = [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
+    return sorted({cut if i and cut[:SEED] == cuts[i - 1][:SEED] else cut[:SEED] for i, cut in enumerate(cuts)})
 
 
 def _row(text: Column, key: Column) -> Column:
@@ -274,9 +277,10 @@ def repeated_spans(docs: DataFrame, length: int = 200, text: str = "text", key:
     places = materialize(texts.join(known, "row").mapInArrow(_find_places(length), from_arrow_schema(PLACES)), "places")
 
     strings = places.select("string").where("string is not null")
-    runs = strings.mapInArrow(_sort_runs(_bounds(strings)), from_arrow_schema(RUNS))
+    bounds = _bounds(strings)
+    runs = strings.mapInArrow(_sort_runs(bounds), from_arrow_schema(RUNS))
     edges = materialize(runs.repartition("range").sortWithinPartitions("range")
-                        .mapInArrow(_merge_runs(length), from_arrow_schema(EDGES)), "edges")
+                        .mapInArrow(_merge_runs(length, bounds), from_arrow_schema(EDGES)), "edges")
 
     apart = edges.where("window is not null").withColumn("pair", F.struct("group", "window"))
     twice = apart.groupBy("pair").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")

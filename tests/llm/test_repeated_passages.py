@@ -58,7 +58,8 @@ def test_repeats_equal_a_plain_count(spark):
 
 def test_many_runs_and_ranges(spark, monkeypatch):
     """Small runs and ranges, so that groups with one seed lie across bounds."""
-    monkeypatch.setattr(repeated_passages, "RANGE_STRINGS", 20)
+    monkeypatch.setattr(repeated_passages, "RANGE_STRINGS", 3)
+    monkeypatch.setattr(repeated_passages, "GROUP_STRINGS", 5)
     monkeypatch.setattr(repeated_passages, "RUN_STRINGS", 50)
     check(spark, made_up(2))
 
