@@ -17,10 +17,11 @@ _NUMBER_TYPES = r"^(BIGINT|INT|INTEGER|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$
 def parse(body: Column) -> Column:
     """The body as a VARIANT, NULL when it is not one valid JSON value.
 
-    The parser stops after the first value. Inside brackets, text behind it is an error or a second
-    element."""
+    The parser stops after the first value. In a list, text behind it is an error, a second element, or closes the
+    list; as the value of a key, text that closes a list is an error."""
     listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    alone = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    keyed = F.try_parse_json(F.concat(F.lit('{"a":'), body, F.lit("}")))
+    alone = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1) & keyed.isNotNull()
     return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
 
 

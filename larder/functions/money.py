@@ -11,16 +11,15 @@ AMOUNT = "decimal(10,2)"
 # The largest value a stored DECIMAL(10,2) amount can hold.
 MAX_AMOUNT = "99999999.99"
 
-
-# No amount is kept larger than this; sums of ten thousand such amounts still fit MONEY.
-AMOUNT_CEILING = "999999999999.99"
+# Just above what any stored column can hold. Amounts beyond it count as this, so that they stay comparable.
+AMOUNT_CEILING = "10000000000000000"
 
 
 def wide_amount(col: Column) -> Column:
     """An amount rounded half-up to cents, in a type wider than stored amounts: a value that can't be stored
     stays larger than any that can, instead of becoming NULL."""
-    ceiling = F.lit(AMOUNT_CEILING).cast(MONEY)
-    return F.when(col > ceiling, ceiling).otherwise(F.round(col, 2).try_cast(MONEY))
+    ceiling = F.lit(AMOUNT_CEILING).cast(SUM_MONEY)
+    return F.when(col > ceiling, ceiling).otherwise(F.round(col, 2).try_cast(SUM_MONEY))
 
 
 def cents(col: Column, to: str = MONEY) -> Column:

@@ -36,7 +36,8 @@ def distinct_rows(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.dropDuplicates(["file", "sheet_row"])
 
 
-def _has_value(cells: Column) -> Column:
+def has_value(cells: Column) -> Column:
+    """Whether any cell of a row is filled."""
     return F.exists(cells, lambda c: c.isNotNull())
 
 
@@ -48,7 +49,7 @@ def screen_files(files: DataFrame, sheet_rows: DataFrame, max_bytes: int = PRODU
     # without moving the cell arrays through a de-duplication.
     per_file = sheet_rows.groupBy("file").agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(F.when((F.col("sheet_row") > 1) & _has_value(F.col("cells")),
+        F.count_distinct(F.when((F.col("sheet_row") > 1) & has_value(F.col("cells")),
                                 F.col("sheet_row"))).alias("data_rows"))
     j = files.join(per_file, "file", "left")
     status = (F.when(~F.lower(F.col("file")).rlike(r"\.xlsx?$"), "wrong_type")
@@ -193,7 +194,7 @@ def resolve_sale_aliases(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     # Column positions of every alias, found once per file on its header row.
     positions = {f"_p_{a}": F.array_position(header_text, a).cast("int")
                  for aliases in SALE_ALIASES.values() for a in aliases}
-    rows = _with_header(_rows_of_kind(files, sheet_rows, "sales"), positions).where(_has_value(F.col("cells")))
+    rows = _with_header(_rows_of_kind(files, sheet_rows, "sales"), positions).where(has_value(F.col("cells")))
     chosen = {}
     for fld, aliases in SALE_ALIASES.items():
         candidates = [F.when(F.col(f"_p_{a}") > 0, F.try_element_at(F.col("cells"), F.col(f"_p_{a}")))

@@ -14,14 +14,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.functions.money import AMOUNT, MONEY
+from larder.functions.money import AMOUNT, MONEY, wide_amount
 from larder.operators import maintenance, posting, sheets
 from larder.operators.purchasing import record_bulk_purchases
-from larder.operators.scans import global_prefix, max_or_zero
+from larder.operators.scans import assign_ids, global_prefix, max_or_zero, prefix_totals
 from larder.session import materialize
 from larder.plans import defaults as D
+from larder.sources.sinks import publish_batch
 from larder.sources.tables import Tables
 
+# Columns of the files that tell in which order they came.
+UPLOAD_ORDER = ("uploaded_at", "file")
+
 # Product import chain
 
 
@@ -43,9 +47,10 @@ def product_records(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
 def import_product_workbooks(files: DataFrame, sheet_rows: DataFrame, products: DataFrame,
                              purchases: DataFrame | None = None, purchase_items: DataFrame | None = None,
-                             screen: bool = True, compat: bool = False) -> ProductImport:
+                             screen: bool = True, compat: bool = False, order=UPLOAD_ORDER,
+                             date_systems: DataFrame | None = None) -> ProductImport:
     """Run the product import over every product workbook (only screened ``ok`` files when
-    ``screen``)."""
+    ``screen``), in ``order`` (columns of ``files``). ``date_systems`` is described at ``apply_product_defaults``."""
     pfiles = files.where(F.col("kind") == "products")
     screened = sheets.screen_files(pfiles, sheet_rows)
     screened_out = screened.where(F.col("status") != "ok").select("file", F.col("status").alias("code"))
@@ -53,9 +58,9 @@ def import_product_workbooks(files: DataFrame, sheet_rows: DataFrame, products:
         pfiles = pfiles.join(screened.where(F.col("status") == "ok").select("file"), "file", "left_semi")
     # Records feed the merge, the rejects and the counts: write them once.
     records = materialize(product_records(pfiles, sheet_rows), "product-records")
-    typed = (sheets.apply_product_defaults(records.where(F.col("code").isNull()))
-             .join(pfiles.select("file", "uploaded_at"), "file"))
-    up = maintenance.upsert_products(products, typed)
+    typed = (sheets.apply_product_defaults(records.where(F.col("code").isNull()), date_systems)
+             .join(pfiles.select(*{"file", *order}), "file"))
+    up = maintenance.upsert_products(products, typed, (*order, "sheet_row"))
     p_base = max_or_zero(purchases, "purchase_id") if purchases is not None else 0
     i_base = max_or_zero(purchase_items, "purchase_item_id") if purchase_items is not None else 0
     heads, lines = record_bulk_purchases(up.applied, pfiles, p_base, i_base, compat)
@@ -99,7 +104,8 @@ def apply_product_defaults(spark: SparkSession, location: str) -> DataFrame:
     t = Tables(spark, location)
     recs = product_records(t.workbook_files, t.sheet_rows)
     typed = sheets.apply_product_defaults(recs.where(F.col("code").isNull()))
-    return typed.withColumn("price", F.col("price").try_cast(AMOUNT))
+    return (typed.withColumn("price", F.col("price").try_cast(AMOUNT))
+            .withColumn("quantity", F.col("quantity").try_cast(MONEY)))
 
 
 def upsert_products(spark: SparkSession, location: str) -> DataFrame:
@@ -143,9 +149,10 @@ class SalesImport:
 
 
 def import_sales_workbooks(files: DataFrame, sheet_rows: DataFrame, products: DataFrame,
-                           screen: bool = True) -> SalesImport:
+                           screen: bool = True, order=UPLOAD_ORDER,
+                           date_systems: DataFrame | None = None) -> SalesImport:
     """Run the sales import: rows are checked alone against the stock as given, valid rows form
-    orders, and orders are admitted in upload order (file, then first row) against that stock, a
+    orders, and orders are admitted file by file in ``order``, then by first row, against that stock, a
     refused order consuming nothing. An order's notes are those of its first valid row, else
     'Excel upload on <upload day>'."""
     sfiles = files.where(F.col("kind") == "sales")
@@ -155,24 +162,27 @@ def import_sales_workbooks(files: DataFrame, sheet_rows: DataFrame, products: Da
         sfiles = sfiles.join(screened.where(F.col("status") == "ok").select("file"), "file", "left_semi")
     aliased = sheets.resolve_sale_aliases(sfiles, sheet_rows)
     # Checked rows feed the orders, the admission, the counts and the rejects: write them once.
-    checked = materialize(sheets.validate_sale_rows(sheets.parse_sale_fields(aliased), products), "sales-rows")
-    grouped = sheets.group_sale_rows(checked).join(sfiles.select("file", "uploaded_at"), "file")
-    heads = (grouped.groupBy("file", "sale_day", "order_key")
-             .agg(F.first("uploaded_at").alias("uploaded_at"), F.min("sheet_row").alias("first_row"),
+    checked = materialize(sheets.validate_sale_rows(
+        sheets.parse_sale_fields(aliased, date_systems), products), "sales-rows")
+    grouped = sheets.group_sale_rows(checked).join(
+        sfiles.select(*{"file", "uploaded_at", *order}), "file")
+    heads = (grouped.groupBy(*{"file", "uploaded_at", *order}, "sale_day", "order_key")
+             .agg(F.min("sheet_row").alias("first_row"),
                   F.count(F.lit(1)).alias("line_count"), F.sum("qty").alias("total_quantity"),
                   F.min_by("notes", F.col("sheet_row")).alias("row_notes"))
              .withColumn("notes", F.coalesce(F.col("row_notes"), F.concat(
                  F.lit("Excel upload on "), F.date_format("uploaded_at", "yyyy-MM-dd"))))
              .drop("row_notes"))
-    heads = global_prefix(heads, [F.asc("uploaded_at"), F.asc("file"), F.asc("first_row"), F.asc("order_key")],
-                          {}, 8).withColumnRenamed("_rank", "seq")
+    slices = int(heads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heads = materialize(global_prefix(heads, [*(F.asc(c) for c in order), F.asc("first_row"), F.asc("order_key")],
+                                      {}, slices).withColumnRenamed("_rank", "seq"), "sales-orders")
     lines = (grouped.join(heads.select("file", "sale_day", "order_key", "seq"), ["file", "sale_day", "order_key"])
              .select("seq", F.col("sheet_row").alias("item_no"), "product_id",
-                     F.round(sheets.leading_number_decimal(F.col("quantity")), 2).cast("decimal(10,2)").alias("quantity"),
+                     wide_amount(sheets.leading_number_decimal(F.col("quantity"))).alias("quantity"),
                      "file"))
     admitted = posting.admit_requests(lines.select("seq", "product_id", "quantity"), products)
     priced = posting.price_order_lines(lines, products)
-    totals = priced.groupBy("seq").agg(F.sum("line_total").cast(MONEY).alias("total_amount"))
+    totals = priced.groupBy("seq").agg(F.sum("line_total").try_cast(MONEY).alias("total_amount"))
     orders = (heads.join(admitted, "seq", "left").join(totals, "seq", "left")
               .select("file", "sale_day", "order_key", "seq", "first_row", "line_count", "total_quantity",
                       "status", F.when(F.col("status") == "accepted", F.col("total_amount")).alias("total_amount"),
@@ -272,41 +282,49 @@ def add_products(spark: SparkSession, location: str, entries: DataFrame, as_of=N
 
 def import_products_batch(spark: SparkSession, location: str, out_root: str, batch_id: str) -> ProductImport:
     """Run the product import and publish the new catalog, the bulk purchases and their lines,
-    the rejects and the per-file counts as one batch, so catalog and purchases appear together."""
-    from larder.sources.sinks import publish_batch
+    the refused files, the rejects and the per-file counts as one batch, so catalog and purchases appear together."""
     t = Tables(spark, location)
     res = import_product_workbooks(t.workbook_files, t.sheet_rows, t.products, t.stock_purchases,
                                    t.stock_purchase_items)
     publish_batch(spark, out_root, batch_id, {
         "products": res.upsert.products, "stock_purchases": res.purchases.drop("file"),
-        "stock_purchase_items": res.purchase_items, "rejects": res.rejects, "summary": res.summary})
+        "stock_purchase_items": res.purchase_items, "refused_files": res.screened_out, "rejects": res.rejects,
+        "summary": res.summary})
     return res
 
 
-def import_sales_batch(spark: SparkSession, location: str, out_root: str, batch_id: str) -> SalesImport:
-    """Run the sales import and publish, as one batch, the accepted orders as ``sales_orders`` rows
-    (ids above the existing ones in admission order, dated at midnight of their sale day), their
-    lines as ``sales_items`` rows, the catalog with the sold stock taken out, the rejects and the
-    per-file counts."""
-    from larder.operators.posting import stock_after
-    from larder.operators.scans import assign_ids, prefix_totals
-    from larder.sources.sinks import publish_batch
+@dataclass
+class PostedSales:
+    orders: DataFrame    # new sales_orders rows
+    lines: DataFrame     # new sales_items rows
+    products: DataFrame  # the catalog with the sold stock taken out
 
-    t = Tables(spark, location)
-    res = import_sales_workbooks(t.workbook_files, t.sheet_rows, t.products)
-    accepted = res.orders.where(F.col("status") == "accepted")
-    numbered = assign_ids(accepted, "seq", max_or_zero(t.sales_orders, "order_id"), "order_id")
+
+def posted_sales(imported: SalesImport, products: DataFrame, order_base: int, item_base: int) -> PostedSales:
+    """The accepted orders of a sales import as stored rows: ids above the given ones in admission order, dated at
+    midnight of their sale day."""
+    accepted = imported.orders.where(F.col("status") == "accepted")
+    numbered = assign_ids(accepted, "seq", order_base, "order_id")
     numbered = prefix_totals(numbered, [], "seq", {"lines_before": F.col("line_count").cast("bigint")})
     orders = numbered.select("order_id", F.col("sale_day").cast("timestamp_ntz").alias("order_date"),
-                             F.col("total_amount").cast("decimal(18,2)").alias("total_amount"))
-    item_base = max_or_zero(t.sales_items, "order_item_id")
-    lines = (res.lines.join(numbered.select("seq", "order_id", "lines_before"), "seq")
+                             F.col("total_amount").cast(MONEY).alias("total_amount"))
+    lines = (imported.lines.join(numbered.select("seq", "order_id", "lines_before"), "seq")
              .withColumn("line_no", F.row_number().over(Window.partitionBy("seq").orderBy("item_no")))
              .select((F.lit(item_base) + F.col("lines_before") + F.col("line_no")).cast("bigint").alias("order_item_id"),
-                     "order_id", F.col("line_no").cast("int").alias("line_no"), "product_id", "quantity",
-                     "unit_price", "line_total"))
+                     "order_id", F.col("line_no").cast("int").alias("line_no"), "product_id",
+                     F.col("quantity").try_cast(AMOUNT).alias("quantity"), "unit_price", "line_total"))
     sold = lines.groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+    return PostedSales(orders, lines, posting.stock_after(products, sold))
+
+
+def import_sales_batch(spark: SparkSession, location: str, out_root: str, batch_id: str) -> SalesImport:
+    """Run the sales import and publish, as one batch, the accepted orders and their lines, the catalog with the sold
+    stock taken out, refused files, refused rows and orders, and the per-file counts."""
+    t = Tables(spark, location)
+    res = import_sales_workbooks(t.workbook_files, t.sheet_rows, t.products)
+    posted = posted_sales(res, t.products, max_or_zero(t.sales_orders, "order_id"),
+                          max_or_zero(t.sales_items, "order_item_id"))
     publish_batch(spark, out_root, batch_id, {
-        "sales_orders": orders, "sales_items": lines, "products": stock_after(t.products, sold),
-        "rejects": res.rejects, "summary": res.summary})
+        "sales_orders": posted.orders, "sales_items": posted.lines, "products": posted.products,
+        "refused_files": res.screened_out, "rejects": res.rejects, "summary": res.summary})
     return res

@@ -101,6 +101,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("size_bytes", T.LongType()),
         T.StructField("uploaded_at", T.TimestampNTZType()),
     ]),
+    "uploads": T.StructType([
+        T.StructField("upload_id", T.LongType()),
+        T.StructField("route", T.StringType()),
+        T.StructField("original_name", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("content", T.StringType()),
+    ]),
     "sheet_rows": T.StructType([
         T.StructField("file", T.StringType()),
         T.StructField("sheet_row", T.IntegerType()),
