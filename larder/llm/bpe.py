@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 from larder.llm.merges import MergeRules, merge_rules, token_names
-from larder.llm.texts import Memo, read_documents, ship_file, text_function, tokenizer_path
+from larder.llm.texts import Memo, fresh_name, read_documents, ship_file, text_function, tokenizer_path
 
 
 class PrefixEncoder:
@@ -120,12 +120,31 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "token_ids", text: st
     return docs.withColumn(text, text_function(make, StringType(), arrow=True)(F.col(ids)))
 
 
+def round_trip(docs: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids",
+               decoded: str = "decoded") -> DataFrame:
+    """Adds what ``encode_texts`` and ``decode_ids`` give, in one step, so that each task needs one Python process.
+    Existing columns ``ids`` and ``decoded`` are replaced."""
+    spec = ship_file(docs.sparkSession, tokenizer)
+
+    def make():
+        encode, decode = prefix_encoder(spec.value).encode, decoder(spec.value).decode
+
+        def work(texts: list[str | None]) -> pa.Array:
+            found = int_lists([encode(t) if t else b"" for t in texts])
+            return pa.StructArray.from_arrays([found, decode(found)], names=["ids", "decoded"])
+        return work
+
+    both = fresh_name(docs, "both")
+    return (docs.withColumn(both, text_function(make, "ids array<int>, decoded string")(F.col(text)))
+            .withColumn(ids, F.col(both)["ids"]).withColumn(decoded, F.col(both)["decoded"]).drop(both))
+
+
 def encoding_digests(spark: SparkSession, location: str, tokenizer: str | None = None) -> DataFrame:
     """Per document the number of tokens and digests of its ids and of the text decoded from them, to
     compare encodings across machines and versions without moving the tokens."""
     tokenizer = tokenizer or tokenizer_path("word_bpe_49k.json")
     docs = read_documents(spark, location).select("doc_id", "text")
-    tokens = decode_ids(encode_texts(docs, tokenizer).drop("text"), tokenizer)
+    tokens = round_trip(docs, tokenizer).drop("text")
     return tokens.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

@@ -47,6 +47,13 @@ def test_encoding_equals_the_library(docs):
         assert row.decoded == known.decode(ids, skip_special_tokens=False)
 
 
+def test_round_trip_equals_both_steps(docs):
+    once = bpe.round_trip(docs.withColumn("both", F.lit(1)), WORDS)
+    assert once.columns == [*docs.columns, "both", "decoded"]
+    twice = bpe.decode_ids(bpe.encode_texts(docs, WORDS), WORDS)
+    assert sorted(once.drop("both").collect(), key=str) == sorted(twice.collect(), key=str)
+
+
 def test_prefix_encoder_on_random_texts():
     with open(WORDS, encoding="utf-8") as file:
         encoder = bpe.prefix_encoder(file.read())
