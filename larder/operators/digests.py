@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.dates import as_date, period_label, resolve_period
-from larder.functions.money import MONEY, cents
+from larder.functions.money import MONEY, SUM_MONEY, cents
 from larder.operators import catalog, sales
 from larder.operators.pairing import fan_out
 from larder.operators.scans import attach_totals
@@ -29,11 +29,11 @@ def daily_kpis_for(orders: DataFrame, items: DataFrame, day) -> DataFrame:
                      F.count(F.lit(1)).alias("line_count"))
 
 
-def daily_sales_totals(lines: DataFrame) -> DataFrame:
-    """Totals over one day's detail lines: ``total_items`` is the number of lines and
+def daily_sales_totals(lines: DataFrame, day) -> DataFrame:
+    """One row of totals over the detail lines of ``day``: ``total_items`` is the number of lines and
     ``total_revenue`` the sum of line totals (0 when there are none)."""
-    return lines.agg(F.count(F.lit(1)).alias("total_items"),
-                     F.coalesce(F.sum("line_total"), F.lit(0)).cast(MONEY).alias("total_revenue"))
+    return lines.agg(F.lit(as_date(day)).alias("sale_date"), F.count(F.lit(1)).alias("total_items"),
+                     F.coalesce(F.sum("line_total"), F.lit(0)).cast(SUM_MONEY).alias("total_revenue"))
 
 
 def daily_digest(orders: DataFrame, items: DataFrame, products: DataFrame, day, compat: bool = False):

@@ -93,6 +93,21 @@ def log_deliveries(spark: SparkSession, location: str) -> DataFrame:
     return alerts.log_deliveries(t.deliveries, alerts.low_stock_summaries(t.products))
 
 
+def daily_sales_totals(spark: SparkSession, location: str, day=D.REPORT_DAY) -> DataFrame:
+    """Number of sale lines and revenue of one day."""
+    t = Tables(spark, location)
+    return digests.daily_sales_totals(sales.sales_detail(t.sales_orders, t.sales_items, t.products, day), day)
+
+
+def publish_sales_sheet(spark: SparkSession, location: str, out_root: str, batch_id: str, day=D.REPORT_DAY) -> None:
+    """Publish a day's totals beside its sale lines as one batch under ``out_root`` (a replay of the same batch id
+    writes nothing)."""
+    t = Tables(spark, location)
+    publish_batch(spark, out_root, batch_id, {
+        "totals": daily_sales_totals(spark, location, day),
+        "lines": sales.sales_detail(t.sales_orders, t.sales_items, t.products, day)})
+
+
 def publish_daily_digest(spark: SparkSession, location: str, out_root: str, batch_id: str, day=D.REPORT_DAY) -> None:
     """Publish a day's digest with the day's sale lines and the newest products as one batch under
     ``out_root`` (a replay of the same batch id writes nothing)."""
