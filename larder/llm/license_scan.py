@@ -37,6 +37,7 @@ NOTICES = (
 )
 # Words are runs of digits, letters a-z (A-Z are lower-cased first) and all characters beyond ASCII.
 WORD = regex.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+SHORT_ENDS = regex.compile(r"((?:\w{1,3} )*)(.*?)((?: \w{1,3})*)")
 FOUND = ("n_words long, places array<struct<label: string, base: boolean, first_word: long, "
          "n_words: int, edits: int>>")
 
@@ -53,8 +54,13 @@ class NoticeFinder:
         for part, uses in seeds.items():
             self.parts.add_word(part, (len(part), uses))
         self.parts.make_automaton()
-        self.checks = [regex.compile(f"(?<= )(?:{regex.escape(n.phrase, literal_spaces=True)}){{e<={n.edits}}}(?= )",
-                                     regex.BESTMATCH) for n in notices]
+        self.checks = [regex.compile(f"(?<= ){self.pattern(n)}(?= )", regex.BESTMATCH) for n in notices]
+
+    @staticmethod
+    def pattern(notice: Notice) -> str:
+        """The phrase with its edits. Short words at its ends allow none: one letter makes another word of them."""
+        first, middle, last = SHORT_ENDS.fullmatch(notice.phrase).groups()
+        return f"{first}(?:{regex.escape(middle, literal_spaces=True)}){{e<={notice.edits}}}{last}"
 
     def find(self, text: str | None) -> tuple[int, list[tuple]]:
         """The number of words, and for each place its label, first word, length in words and edits."""

@@ -43,7 +43,7 @@ def test_license_notices(spark):
     texts = {"mit license mit license": (4, [("mit", 0, 0), ("mit", 2, 0)]),
              "Under the Apache  License, v2": (5, [("apache", 2, 0)]),
              "GNU general public licence": (4, [("gpl", 1, 1)]),
-             "submit license": (2, []), "mit": (1, []), "": (0, []), "mit licens": (2, [("mit", 0, 1)])}
+             "submit license": (2, []), "emit license": (2, []), "omit license": (2, []), "bad license": (2, []), "mit": (1, []), "": (0, []), "mit licens": (2, [("mit", 0, 1)])}
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     for row in license_scan.find_notices(docs).collect():
         n_words, places = texts[row.text]
