@@ -154,7 +154,7 @@ def stock_ledger(products: DataFrame, orders: DataFrame, items: DataFrame, purch
     all later days). Movements are aggregated per (product, day) before the scan, and the
     backward running total is a chunked per-product scan, so a hot product is never one task."""
     from larder.functions.dates import utc_day
-    from larder.operators.scans import SINGLE_WINDOW_ROWS, largest_group, prefix_totals
+    from larder.operators.scans import prefix_totals
 
     received = (lines.join(purchases.select("purchase_id", F.col("purchase_date").alias("day")), "purchase_id")
                 .groupBy("product_id", "day").agg(F.sum("quantity").alias("received")))
@@ -168,8 +168,7 @@ def stock_ledger(products: DataFrame, orders: DataFrame, items: DataFrame, purch
     moves = moves.withColumn("net", (F.col("received") - F.col("sold")).cast(SUM_MONEY))
     # Later days first: the net of the days after each day is an exclusive prefix in that order.
     later = prefix_totals(moves.withColumn("_rev", -F.datediff("day", F.lit("1970-01-01"))),
-                          ["product_id"], "_rev", {"net_after": F.col("net")},
-                          single_window=largest_group(moves, ["product_id"]) <= SINGLE_WINDOW_ROWS)
+                          ["product_id"], "_rev", {"net_after": F.col("net")})
     return later.select("product_id", "day", "received", "sold", "net",
                         (F.col("current") - F.col("net_after")).cast(SUM_MONEY).alias("closing_stock"))
 
