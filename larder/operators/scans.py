@@ -50,7 +50,7 @@ def prefix_totals(df: DataFrame, key_cols: Sequence[str], order_col: str, values
     ``order_col`` must be an integer that is unique within a key, such as an arrival sequence.
     An empty prefix gives 0 for a sum and NULL for a min or max. ``single_window`` uses one window
     per key instead of chunks; pass it only when every key is known to be small enough for one
-    task (see ``largest_group``). Without keys it is decided here: the whole table is counted and
+    task. Without keys it is decided here: the whole table is counted and
     one ordered window is used only up to ``SINGLE_WINDOW_ROWS`` rows.
     """
     fn = {"sum": F.sum, "min": F.min, "max": F.max}[agg]
@@ -174,9 +174,3 @@ def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
 
 # Rows one window task may hold before ordered scans switch to the chunked form.
 SINGLE_WINDOW_ROWS = 2_000_000
-
-
-def largest_group(df: DataFrame, key_cols: Sequence[str]) -> int:
-    """Row count of the largest group of ``key_cols`` (one small aggregate)."""
-    value = df.groupBy(*key_cols).count().agg(F.max("count")).first()[0]
-    return int(value or 0)
