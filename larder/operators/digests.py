@@ -93,6 +93,19 @@ def report_outbox(digest: DataFrame, recipients: DataFrame, report_type: str = "
     return fan_out(to, msg).select("recipient_id", "email", "report_type", "report_day", "subject", "payload")
 
 
+def correction_outbox(restated: DataFrame, recipients: DataFrame) -> DataFrame:
+    """One message per enabled recipient for each day whose sales report has to be corrected, with the figures as sent
+    and as they are now."""
+    to = recipients.where(F.coalesce(F.col("enabled"), F.lit(False))).select("recipient_id", "email")
+    now = restated.withColumn("total_orders", F.col("sent_orders") + F.col("late_orders")).withColumn(
+        "total_revenue", (F.col("sent_revenue") + F.col("late_revenue")).cast(SUM_MONEY))
+    messages = now.select(
+        F.lit("correction").alias("report_type"), F.col("day").alias("report_day"),
+        F.format_string("Corrected Sales Report - %s", F.col("day").cast("string")).alias("subject"),
+        F.to_json(F.struct(*now.columns)).alias("payload"))
+    return fan_out(messages, to).select("recipient_id", "email", "report_type", "report_day", "subject", "payload")
+
+
 def manual_report_outbox(orders: DataFrame, items: DataFrame, products: DataFrame, chosen: DataFrame,
                          report_type: str, start=None, end=None) -> DataFrame:
     """One message for each of the ``chosen`` recipients (``recipient_id, email``) with a daily, weekly,

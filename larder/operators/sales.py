@@ -226,3 +226,22 @@ def late_posted_orders(orders: DataFrame, min_lag_seconds: int = 3600) -> DataFr
     return (with_prior.withColumn("lag_seconds", lag.cast("bigint"))
             .where(exact > min_lag_seconds * 1_000_000)
             .select("order_id", "order_date", "prior_max", "lag_seconds"))
+
+
+def restated_daily_reports(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Days whose sales report became wrong after it was sent: figures as sent, and of orders posted later.
+
+    Orders are posted in the order of their ids, each on the latest UTC day that any order up to it is dated. A day's
+    report was sent at its end, so orders of that day posted on a later day are missing from it."""
+    dated = orders.select("order_id", utc_day(F.col("order_date")).alias("day"))
+    posted = (prior_max(dated, "order_id", "day", "earlier")
+              .select("order_id", "day", F.greatest("day", "earlier").alias("posted")))
+    late = F.col("posted") > F.col("day")
+
+    def figures(which, prefix):
+        return (F.count_if(which).alias(f"{prefix}_orders"),
+                F.coalesce(F.sum(F.when(which, F.col("revenue"))), F.lit(0)).cast(SUM_MONEY).alias(f"{prefix}_revenue"))
+
+    return (per_order_lines(items).select("order_id", "revenue").join(posted, "order_id").groupBy("day")
+            .agg(*figures(~late, "sent"), *figures(late, "late"), F.max(F.when(late, F.col("posted"))).alias("last_posted"))
+            .where(F.col("late_orders") > 0))

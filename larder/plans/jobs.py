@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import alerts, catalog, forecast, insights, purchases, sales, sketches
+from larder.operators import alerts, catalog, costing, forecast, insights, purchases, sales, sketches
 from larder.plans import defaults as D
 from larder.sources.tables import Tables
 
@@ -314,3 +314,15 @@ def supplier_price_trend(spark: SparkSession, location: str) -> DataFrame:
     """Monthly purchase cost per supplier and product with its change."""
     t = Tables(spark, location)
     return purchases.supplier_price_trend(t.products, t.stock_purchases, t.stock_purchase_items)
+
+
+def food_cost_margin(spark: SparkSession, location: str) -> DataFrame:
+    """Cost of goods sold and margin per product and month, first in, first out."""
+    t = Tables(spark, location)
+    return costing.food_cost_margin(t.sales_orders, t.sales_items, t.stock_purchases, t.stock_purchase_items)
+
+
+def stock_by_receipt(spark: SparkSession, location: str) -> DataFrame:
+    """The receipts that stock on hand still comes from, at the price paid."""
+    t = Tables(spark, location)
+    return costing.stock_by_receipt(t.products, t.stock_purchases, t.stock_purchase_items)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import alerts, digests, purchases, sales
 from larder.plans import defaults as D
+from larder.session import materialize
 from larder.sources.sinks import export_report, publish_batch
 from larder.sources.tables import Tables
 
@@ -99,6 +100,21 @@ def daily_sales_totals(spark: SparkSession, location: str, day=D.REPORT_DAY) ->
     return digests.daily_sales_totals(sales.sales_detail(t.sales_orders, t.sales_items, t.products, day), day)
 
 
+def restated_daily_reports(spark: SparkSession, location: str) -> DataFrame:
+    """Daily sales reports that sales posted later made wrong, with the figures as sent and those that came late."""
+    t = Tables(spark, location)
+    return sales.restated_daily_reports(t.sales_orders, t.sales_items)
+
+
+def publish_corrections(spark: SparkSession, location: str, out_root: str, batch_id: str) -> None:
+    """Publish the restated days with one correction message per day and enabled recipient as one batch (a replay of
+    the same batch id writes nothing)."""
+    restated = materialize(restated_daily_reports(spark, location), "restated-days")
+    publish_batch(spark, out_root, batch_id, {
+        "restated_days": restated,
+        "outbox": digests.correction_outbox(restated, Tables(spark, location).alert_recipients)})
+
+
 def publish_sales_sheet(spark: SparkSession, location: str, out_root: str, batch_id: str, day=D.REPORT_DAY) -> None:
     """Publish a day's totals beside its sale lines as one batch under ``out_root`` (a replay of the same batch id
     writes nothing)."""
