@@ -50,6 +50,10 @@ def is_string(v: Column) -> Column:
     return F.coalesce(json_type(v) == "STRING", F.lit(False))
 
 
+def is_number(v: Column) -> Column:
+    return F.coalesce(json_type(v).rlike(_NUMBER_TYPES), F.lit(False))
+
+
 def is_null(v: Column) -> Column:
     return F.coalesce(json_type(v) == "VOID", F.lit(False))
 

@@ -76,6 +76,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("received_at", T.TimestampNTZType()),
         T.StructField("body", T.StringType()),
     ]),
+    "manual_entries": T.StructType([
+        T.StructField("seq", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("route", T.StringType()),
+        T.StructField("body", T.StringType()),
+    ]),
     "recipient_updates": T.StructType([
         T.StructField("seq", T.LongType()),
         T.StructField("recipient_id", T.LongType()),
