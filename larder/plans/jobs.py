@@ -291,6 +291,12 @@ def demand_forecast(spark: SparkSession, location: str, as_of=D.AS_OF, horizon:
     return forecast.demand_forecast(t.sales_orders, t.sales_items, t.products, as_of, horizon)
 
 
+def forecast_backtest(spark: SparkSession, location: str, test_days: int = 14) -> DataFrame:
+    """Forecasts for the last days of sales, made without them, beside what was sold."""
+    t = Tables(spark, location)
+    return forecast.forecast_backtest(t.sales_orders, t.sales_items, test_days)
+
+
 def reorder_suggestions(spark: SparkSession, location: str, as_of=D.AS_OF, horizon: int = 14) -> DataFrame:
     """Products to reorder and how much."""
     t = Tables(spark, location)
