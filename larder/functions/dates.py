@@ -52,6 +52,13 @@ def month_start(day: Column) -> Column:
     return F.trunc(F.to_date(day), "month")
 
 
+def month_number(day: Column | _dt.date) -> Column | int:
+    """Calendar month of a date or timestamp as a number, such as 202402."""
+    if isinstance(day, _dt.date):
+        return day.year * 100 + day.month
+    return F.year(day) * 100 + F.month(day)
+
+
 def serial_to_date(number: Column, date1904: Column | None = None) -> Column:
     """Spreadsheet serial day number to a date: whole days after 1899-12-30 (after 1904-01-01 when
     ``date1904`` is true), fraction dropped. NULL for numbers that stand for no date."""

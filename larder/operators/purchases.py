@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import date_in_days
 from larder.functions.money import SUM_MONEY, mean_as_double
+from larder.operators.periods import within_months
 
 
 def purchases_in_period(purchases: DataFrame, start, end) -> DataFrame:
     """Receipts whose ``purchase_date`` lies in ``[start, end]`` (pushed to the scan)."""
-    return purchases.where(date_in_days(F.col("purchase_date"), start, end))
+    return within_months(purchases, start, end).where(date_in_days(F.col("purchase_date"), start, end))
 
 
 def per_purchase_lines(lines: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def per_purchase_lines(lines: DataFrame) -> DataFrame:
 def purchase_summary(purchases: DataFrame, lines: DataFrame, start, end) -> DataFrame:
     """Totals over a period with each receipt counted once, receipts without lines included."""
     heads = purchases_in_period(purchases, start, end).select("purchase_id", "total_amount")
-    in_range_lines = lines.join(heads.select("purchase_id"), "purchase_id", "left_semi")
+    in_range_lines = within_months(lines, start, end).join(heads.select("purchase_id"), "purchase_id", "left_semi")
     j = heads.join(per_purchase_lines(in_range_lines), "purchase_id", "left")
     return j.agg(
         F.count(F.lit(1)).alias("total_purchases"),
@@ -38,7 +39,8 @@ def purchase_summary(purchases: DataFrame, lines: DataFrame, start, end) -> Data
 def purchase_summary_compat(purchases: DataFrame, lines: DataFrame, start, end) -> DataFrame:
     """The summary with each receipt total repeated once per line (a left join that fans out)."""
     heads = purchases_in_period(purchases, start, end).select("purchase_id", "total_amount")
-    j = heads.join(lines.select("purchase_id", "purchase_item_id", "quantity"), "purchase_id", "left")
+    in_range_lines = within_months(lines, start, end).select("purchase_id", "purchase_item_id", "quantity")
+    j = heads.join(in_range_lines, "purchase_id", "left")
     return j.agg(
         F.count_distinct("purchase_id").alias("total_purchases"),
         F.count("purchase_item_id").alias("total_items"),
@@ -61,7 +63,7 @@ def lines_in_period(purchases: DataFrame, lines: DataFrame, start, end) -> DataF
     heads = purchases_in_period(purchases, start, end).select(
         "purchase_id", "purchase_date", F.col("total_amount").alias("purchase_total"),
         "purchase_type", "notes")
-    return lines.join(heads, "purchase_id")
+    return within_months(lines, start, end).join(heads, "purchase_id")
 
 
 def purchases_by_product(purchases: DataFrame, lines: DataFrame, products: DataFrame, start, end) -> DataFrame:

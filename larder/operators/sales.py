@@ -13,21 +13,22 @@ from pyspark.sql import functions as F
 from larder.functions.dates import as_date, timestamp_in_days, utc_day
 from larder.functions.money import SUM_MONEY, mean_as_double
 from larder.functions.text import category_key
+from larder.operators.periods import within_months
 from larder.operators.scans import prior_max, top_k_per_group
 
 
 def orders_in_period(orders: DataFrame, start, end) -> DataFrame:
     """Orders whose UTC day of ``order_date`` lies in ``[start, end]``; the bound reaches the scan."""
-    return orders.where(timestamp_in_days(F.col("order_date"), start, end))
+    return within_months(orders, start, end).where(timestamp_in_days(F.col("order_date"), start, end))
 
 
 def lines_in_period(orders: DataFrame, items: DataFrame, start, end) -> DataFrame:
     """Sale lines of orders in the period, with the order's date and recorded total attached.
     The filtered headers are usually far smaller than the lines, so adaptive execution turns this
-    into a broadcast join and the runtime filter prunes the line scan."""
+    into a broadcast join. Lines stored by month are read only for the months of the period."""
     heads = orders_in_period(orders, start, end).select("order_id", "order_date",
                                                         F.col("total_amount").alias("order_total"))
-    return items.join(heads, "order_id")
+    return within_months(items, start, end).join(heads, "order_id")
 
 
 def sales_summary(orders: DataFrame, items: DataFrame, start, end) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from larder.operators import alerts, digests, purchases, sales
 from larder.plans import defaults as D
 from larder.session import materialize
-from larder.sources.sinks import export_report, publish_batch
-from larder.sources.tables import Tables
+from larder.sources.sinks import export_report, publish_batch, write_by_month
+from larder.sources.tables import Tables, table_path
 
 
 def sales_report_sections(t: Tables, start, end) -> dict[str, DataFrame]:
@@ -124,6 +124,18 @@ def publish_sales_sheet(spark: SparkSession, location: str, out_root: str, batch
         "lines": sales.sales_detail(t.sales_orders, t.sales_items, t.products, day)})
 
 
+def store_by_month(spark: SparkSession, location: str, out: str) -> None:
+    """Store the tables that period reports read under the new folder ``out``, orders and receipts with their lines by
+    month. Every report job runs on that folder as on ``location``, but reads only the months it covers."""
+    t = Tables(spark, location)
+    write_by_month(t.sales_orders, t.sales_items, "order_id", "order_date",
+                   table_path(out, "sales_orders"), table_path(out, "sales_items"))
+    write_by_month(t.stock_purchases, t.stock_purchase_items, "purchase_id", "purchase_date",
+                   table_path(out, "stock_purchases"), table_path(out, "stock_purchase_items"))
+    for name in ("products", "alert_recipients"):
+        getattr(t, name).write.parquet(table_path(out, name))
+
+
 def publish_daily_digest(spark: SparkSession, location: str, out_root: str, batch_id: str, day=D.REPORT_DAY) -> None:
     """Publish a day's digest with the day's sale lines and the newest products as one batch under
     ``out_root`` (a replay of the same batch id writes nothing)."""
