@@ -12,7 +12,7 @@ import argparse
 import importlib
 
 JOB_MODULES = ["larder.plans.jobs", "larder.plans.posting", "larder.plans.imports", "larder.plans.reports",
-               "larder.streaming.jobs"]
+               "larder.plans.entries", "larder.plans.replay", "larder.plans.uploads", "larder.streaming.jobs"]
 
 
 def find_job(name: str):
