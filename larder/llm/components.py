@@ -9,9 +9,16 @@ from larder.session import materialize, release
 
 
 def _lowest(links: DataFrame) -> DataFrame:
-    """For every link (node, other) the lowest node that ``node`` has a link to, as ``low``."""
+    """For every link (node, other) the lowest node that ``node`` has a link to, as ``low``. The join is never a
+    broadcast: the nodes grow with the graph, and every step would gather them on the driver."""
     lows = links.groupBy("node").agg(F.min("other").alias("low"))
-    return links.join(lows, "node")
+    return links.join(lows.hint("merge"), "node")
+
+
+def _both_ends(links: DataFrame, first: list[str], second: list[str]) -> DataFrame:
+    """Two links for every row, each from a pair of its columns; their input is computed once."""
+    return links.select(F.inline(F.array(*(F.struct(F.col(node).alias("node"), F.col(other).alias("other"))
+                                           for node, other in (first, second)))))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -31,12 +38,10 @@ def components(links: DataFrame) -> DataFrame:
             return now.select("node", F.col("other").alias("root")).union(
                 now.select(F.col("other").alias("node"), F.col("other").alias("root")).distinct())
         seen = state
-        both = now.union(now.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        both = _both_ends(now, ["node", "other"], ["other", "node"])
         raised = (_lowest(both).where("other > node")
                   .select(F.col("other").alias("node"), F.least("node", "low").alias("other")).distinct())
-        hung = _lowest(raised)
-        lowered = hung.select("node", F.col("low").alias("other")).union(
-            hung.where("other != low").select(F.col("other").alias("node"), F.col("low").alias("other")))
+        lowered = _both_ends(_lowest(raised), ["node", "low"], ["other", "low"]).where("node != other")
         after = materialize(lowered.distinct(), "links")
         release(now)
         now = after

@@ -72,17 +72,18 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 3, segments: int = 2) -
     probes = (table.select("simhash", "segment", "value", masks).where(F.col("value").bitwiseAND(F.col("m.top")) == 0)
               .select(F.col("simhash").alias("probe"), "segment", F.col("value").bitwiseXOR(F.col("m.mask")).alias("value")))
     near = (F.col("probe") != F.col("simhash")) & (F.bit_count(F.col("probe").bitwiseXOR(F.col("simhash"))) <= max_bits)
-    return (probes.join(table, ["segment", "value"]).where(near)
+    return (probes.join(table.hint("merge"), ["segment", "value"]).where(near)
             .select(F.greatest("probe", "simhash").alias("node"), F.least("probe", "simhash").alias("other")).distinct())
 
 
 def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Per distinct ``simhash`` its component: ``root`` (a fingerprint) and ``component_id``, the smallest
-    ``doc_id`` in it. Copies share a fingerprint, so links are looked for between distinct ones only."""
+    ``doc_id`` in it. Copies share a fingerprint, so links are looked for between distinct ones only. Both sides of
+    every join grow with the documents, so none is broadcast through the driver."""
     distinct = prints.groupBy("simhash").agg(F.min("doc_id").alias("first_doc"))
     linked = components(near_fingerprints(distinct, max_bits)).withColumnRenamed("node", "simhash")
-    lowest = linked.join(distinct, "simhash").groupBy("root").agg(F.min("first_doc").alias("lowest"))
-    return distinct.join(linked.join(lowest, "root"), "simhash", "left").select(
+    lowest = linked.join(distinct.hint("merge"), "simhash").groupBy("root").agg(F.min("first_doc").alias("lowest"))
+    return distinct.join(linked.join(lowest.hint("merge"), "root").hint("merge"), "simhash", "left").select(
         "simhash", F.coalesce("root", "simhash").alias("root"), F.coalesce("lowest", "first_doc").alias("component_id"))
 
 
@@ -95,7 +96,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, max_bits: int = 3) ->
     """
     prints = materialize(add_fingerprints(docs.select("doc_id", "text"), words).drop("text"), "simhash")
     named = link_fingerprints(prints, max_bits).drop("root")
-    return prints.join(named, "simhash").select("doc_id", "simhash", "component_id")
+    return prints.join(named.hint("merge"), "simhash").select("doc_id", "simhash", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from larder.llm import language_id, license_scan, quality_votes, simhash, spot_signatures, toxicity
+from larder.llm import components as components_module
 from larder.llm.components import components
 from larder.llm.folds import held_out
+from larder.session import materialize
 
 LONG = "Once upon a time the old miller and his cat walked to the market by the river. " * 3
 
@@ -105,6 +107,28 @@ def test_components_equal_a_plain_search(spark):
     assert found == {x: parent[x] for x in linked}
 
 
+@pytest.mark.parametrize("step", [simhash.near_duplicate_groups])
+def test_near_duplicates_gather_no_side_of_a_join_on_the_driver(odd, step, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        out = materialize(df, name)
+        plans.append(executed_plan(df))
+        return out
+
+    for module in (simhash, components_module):
+        monkeypatch.setattr(module, "materialize", noted)
+    result = step(odd)
+    result.collect()
+    plans.append(executed_plan(result))
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
+def executed_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_near_fingerprints_equal_a_plain_search(spark):
     rng = random.Random(8)
     prints = {rng.getrandbits(64) for _ in range(150)} | {0, (1 << 64) - 1, 1 << 63}
