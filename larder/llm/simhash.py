@@ -109,9 +109,9 @@ def keep_one_of_each(docs: DataFrame, words: int = 3, max_bits: int = 3) -> Data
                        .withColumn(row, F.monotonically_increasing_id()), "documents")
     prints = rows.select("doc_id", F.col(row).alias("row"), F.col(simhash).alias("simhash"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    kept = (prints.groupBy("simhash").agg(first).join(link_fingerprints(prints, max_bits), "simhash")
+    kept = (prints.groupBy("simhash").agg(first).join(link_fingerprints(prints, max_bits).hint("merge"), "simhash")
             .groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row").alias(row)))
-    return rows.join(kept, row, "left_semi").select(docs.columns)
+    return rows.join(kept.hint("merge"), row, "left_semi").select(docs.columns)
 
 
 def corpus_near_duplicates(spark: SparkSession, location: str) -> DataFrame:

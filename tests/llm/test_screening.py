@@ -107,7 +107,7 @@ def test_components_equal_a_plain_search(spark):
     assert found == {x: parent[x] for x in linked}
 
 
-@pytest.mark.parametrize("step", [simhash.near_duplicate_groups])
+@pytest.mark.parametrize("step", [simhash.near_duplicate_groups, simhash.keep_one_of_each])
 def test_near_duplicates_gather_no_side_of_a_join_on_the_driver(odd, step, monkeypatch):
     plans = []
 
