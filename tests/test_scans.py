@@ -97,3 +97,10 @@ def test_prefix_totals_without_keys(spark, values, chunk, single):
                                                   chunk=chunk, single_window=single).collect()}
     for i, _ in enumerate(values):
         assert got[i * 3] == sum(values[: i + 1])
+
+
+def test_fan_out_deals_many_pairs_over_several_tasks(spark):
+    large, small = spark.range(0, 3000, 1, 1).toDF("a"), spark.range(3000).toDF("b")
+    pairs = fan_out(large, small)
+    assert pairs.rdd.getNumPartitions() > 1
+    assert pairs.distinct().count() == 9_000_000
