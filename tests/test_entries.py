@@ -6,7 +6,11 @@ import os
 import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
 from larder.operators.entries import save_entries
+from larder.operators.maintenance import add_products
 from larder.plans.entries import save_manual_entries_batch
 from larder.sources.sinks import read_published
 from larder.sources.tables import SCHEMAS, Tables
@@ -124,3 +128,19 @@ def test_batch_is_published_once(spark, sf0001, tmp_path):
     assert sum(r.total_price for r in lines) == sum(r.amount for r in added) > 0
     assert read_published(spark, out, "refused_entries").count() == sum(r.code is not None for r in decisions)
     assert sorted(save_manual_entries_batch(spark, sf0001, out, "1").collect()) == sorted(decisions)
+
+
+def test_entries_are_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def noted(name):
+        computed.add(1)
+        return name
+
+    products = spark.createDataFrame([], SCHEMAS["products"])
+    rows = [(i, f"made up {i % 4}", "c", "kg", Decimal(1), None, None, 1, None) for i in range(5)]
+    entries = spark.createDataFrame(rows, T.StructType([T.StructField("seq", T.LongType()), *SCHEMAS["products"].fields[1:]]))
+    done = add_products(products, entries.withColumn("name", F.udf(noted)("name")), "2024-01-01")
+    assert [r.seq for r in done.rejects.collect()] == [4]
+    assert done.added.count() == done.purchase_items.count() == 4
+    assert computed.value == 5
