@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators import posting
+from larder.operators import maintenance, posting
 from larder.operators.requests import parse_sale_requests
 
 
@@ -40,3 +40,16 @@ def test_admission_is_the_same_for_pools_above_and_below_one_task(spark, monkeyp
         for p, q in need.items():
             stock[p] -= q * fits
     assert {r.seq: r.status for r in posting.admit_requests(items, products).collect()} == expected
+
+
+def test_names_before_all_renames_are_computed_once(spark, monkeypatch):
+    monkeypatch.setattr(maintenance, "DEFAULT_CHUNK", 2)
+    written = []
+    keep = maintenance.materialize
+    monkeypatch.setattr(maintenance, "materialize", lambda df, name: written.append(name) or keep(df, name))
+    products = spark.createDataFrame([(1, "Rice"), (2, "Beans"), (3, "Corn")], "product_id bigint, name string")
+    renames = spark.createDataFrame([(1, 1, "beans"), (2, 2, "peas"), (3, 1, "beans"), (4, 3, "rice"), (5, 2, "rice")],
+                                    "seq bigint, product_id bigint, key string")
+    got = {r.seq: r.applied for r in maintenance.settle_renames(renames, products).collect()}
+    assert got == {1: False, 2: True, 3: True, 4: True, 5: False}
+    assert written.count("original-names") == 1
