@@ -1,6 +1,7 @@
 """How ordered decisions are spread over tasks and rounds."""
 
 import datetime
+import logging
 from decimal import Decimal
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import maintenance, posting
 from larder.operators.requests import parse_sale_requests
+from larder.operators.scans import DEFAULT_CHUNK, first_block_end
 
 
 def test_requests_read_by_one_task_are_parsed_by_many(spark):
@@ -53,3 +55,34 @@ def test_names_before_all_renames_are_computed_once(spark, monkeypatch):
     got = {r.seq: r.applied for r in maintenance.settle_renames(renames, products).collect()}
     assert got == {1: False, 2: True, 3: True, 4: True, 5: False}
     assert written.count("original-names") == 1
+
+
+def test_few_open_requests_in_a_long_log_are_settled_in_one_round(spark, caplog):
+    # Each depends on all before it: quantities of 3 and 2 in turn, from a stock of 10.
+    seqs = [i * DEFAULT_CHUNK + 5 for i in range(6)]
+    items = spark.createDataFrame([(seq, 1, Decimal(3 - i % 2)) for i, seq in enumerate(seqs)],
+                                  "seq bigint, product_id bigint, quantity decimal(28,2)")
+    products = spark.createDataFrame([(1, Decimal(10))], "product_id bigint, quantity decimal(18,2)")
+    with caplog.at_level(logging.INFO, logger=posting.__name__):
+        got = {r.seq: r.status for r in posting.admit_requests(items, products).collect()}
+    assert [got[s] for s in seqs] == [posting.ACCEPTED] * 4 + [posting.REJECTED] * 2
+    assert "settled in 1 rounds" in caplog.text
+
+
+def test_few_renames_in_a_long_log_are_settled_in_one_block(spark, monkeypatch):
+    blocks = []
+    keep = maintenance._rename_in_order
+    monkeypatch.setattr(maintenance, "_rename_in_order", lambda *given: blocks.append(1) or keep(*given))
+    products = spark.createDataFrame([(i, f"Product {i}") for i in range(1, 7)], "product_id bigint, name string")
+    renames = spark.createDataFrame([(i * DEFAULT_CHUNK, i, f"product {i + 1}") for i in range(6, 0, -1)]
+                                    + [(7 * DEFAULT_CHUNK, 5, "product 6"), (8 * DEFAULT_CHUNK, 4, "product 5")],
+                                    "seq bigint, product_id bigint, key string")
+    got = [r.applied for r in maintenance.settle_renames(renames, products).orderBy("seq").collect()]
+    assert got == [False] * 5 + [True] * 3
+    assert len(blocks) == 1
+
+
+def test_blocks_end_where_a_task_is_full(spark):
+    rows = spark.createDataFrame([(i,) for i in (10, 11, 12, 20, 35, 36)], "seq bigint")
+    assert [first_block_end(rows, "seq", limit, 10) for limit in (1, 4, 5, 6)] == [20, 30, 30, 40]
+    assert first_block_end(rows.where("seq < 0"), "seq", 4, 10) is None
