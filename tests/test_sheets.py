@@ -191,3 +191,16 @@ def test_damaged_workbook_gives_one_error(monkeypatch):
     found = pd.concat(parts)
     assert len(parts) > 5 and found["file"].tolist() == ["whole"] * 50 + ["damaged"]
     assert found["error"].notna().tolist() == [False] * 50 + [True]
+
+
+def test_each_workbook_is_parsed_once(monkeypatch):
+    from larder.sources import workbooks
+    parsed = []
+    keep = workbooks.decode_xlsx
+    monkeypatch.setattr(workbooks, "decode_xlsx", lambda content: parsed.append(1) or keep(content))
+    content = workbook("<row><c><v>1</v></c><c/><c><v>2</v></c></row>" * 50)
+    in_memory = list(workbooks._file_rows("a", content))
+    monkeypatch.setattr(workbooks, "WAITING_BYTES", 1)
+    assert list(workbooks._file_rows("a", content)) == in_memory
+    assert [r["sheet_row"] for r in in_memory] == list(range(1, 51))
+    assert len(parsed) == 2
