op6_spot_signatures: search each text for signatures once

Symptom: Fingerprinting documents took about 1400 CPU seconds per GB of input, nearly all of it in regular expressions.
Evidence: The plan searched every text twice, once to see whether it has signatures and once to return them. The pattern for common words tried some hundred words one after another at the start of each word.
Fix: The search result is mentioned once, so Spark runs it once. The pattern reads shared beginnings of common words once, the others no longer step back, and hashes are sorted as plain numbers.
Effect: at 0.6 GB of input CPU 1317 -> 761 s, shuffle 0.93 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 58 -> 29 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9011 -> 5406 s, shuffle 9.21 -> 9.21 GB, spill 0.00 -> 0.00 GB, read 6.07 -> 6.07 GB, longest task 115 -> 71 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 643 -> 426 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,6 +9,8 @@ so documents are partitioned by the size of their sets, and only neighbouring pa
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,11 +23,19 @@ COMMON_WORDS = (
     "aber als am auch auf aus bei das dem den der des die ein eine einen er es für im ist mit nicht sich sie und "
     "von war wie wird zu zum au avec ce dans de du elle en est et il je la le les ne ou par pas pour qui que se "
     "son sur une un al como con del el ella las lo los más no para pero por su una y").split()
-ANCHOR = "|".join(sorted(set(COMMON_WORDS)))
+
+
+def any_of(words: Iterable[str]) -> str:
+    """A pattern for any of ``words`` that reads each shared beginning once, instead of trying word after word."""
+    rests = [first + any_of(word[1:] for word in same) if first else ""
+             for first, same in groupby(sorted(set(words)), key=lambda word: word[:1])]
+    return f"(?:{'|'.join(rests)})" if rests != [""] else ""
+
+
 # Common words are tied to the word after them with "~"; a signature then starts at the last such tie.
 # No pattern repeats a group, so matching takes no deeper stack on longer texts.
-TIED = f"(?<= )({ANCHOR}) "
-CHAIN = "(?<=[ ~])(?=([^ ~]+~[^ ~]+ [^ ]+ ))[^ ~]+~"
+TIED = f"(?<= )({any_of(COMMON_WORDS)}) "
+CHAIN = "(?<=[ ~])(?=([^ ~]++~[^ ~]++ [^ ]++ ))[^ ~]++~"
 TIES_INSIDE = "(?<= )[^ |]*~"
 
 
@@ -38,8 +48,10 @@ def signatures(text: Column) -> Column:
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     tied = F.regexp_replace(plain, TIED, "$1~")
     chains = F.array_join(F.regexp_extract_all(tied, F.lit(CHAIN), F.lit(1)), "|")
-    spots = F.split(F.when(chains == "", F.trim(plain)).otherwise(F.regexp_replace(chains, TIES_INSIDE, "")), r"\|")
-    return F.array_sort(F.array_distinct(F.transform(spots, lambda s: F.xxhash64(s))))
+    # Unlike a condition on the chains, nullif mentions them once, so they are searched for once.
+    found = F.nullif(F.regexp_replace(chains, TIES_INSIDE, ""), F.lit(""))
+    spots = F.split(F.coalesce(found, F.trim(plain)), r"\|")
+    return F.sort_array(F.array_distinct(F.transform(spots, lambda s: F.xxhash64(s))))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -169,6 +169,30 @@ def test_signatures_follow_common_words(spark):
     assert row[0] == row[1]
 
 
+def plain_signatures(text: str | None) -> list[str]:
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    content = [i for i, word in enumerate(words) if word not in spot_signatures.COMMON_WORDS]
+    return [f"{words[i - 1]}~{words[i]} {words[after]} " for i, after in zip(content, content[1:])
+            if i and i - 1 not in content] or [" ".join(words)]
+
+
+def test_signatures_equal_a_plain_search(spark):
+    # Made up for the test: every common word, words that only begin like one, and texts without words.
+    texts = [*random_texts(60, 5), *(f"fox {word} cat {word}x dog {word[:-1]}" for word in spot_signatures.COMMON_WORDS),
+             None, "", " ~|~ ", "the", "the cat", "cat dog", "the cat dog", "the cat dog", "THE cat|of~the Dog"]
+    rows = [(text, plain_signatures(text)) for text in texts]
+    for text, found, wanted in spark.createDataFrame(rows, "text string, spots array<string>").select(
+            "text", spot_signatures.signatures(F.col("text")),
+            F.array_sort(F.array_distinct(F.transform("spots", lambda s: F.xxhash64(s))))).collect():
+        assert found == wanted, text
+
+
+def test_signatures_are_searched_for_once(spark):
+    docs = spark.createDataFrame([("the cat dog",)], "text string")
+    plan = executed_plan(docs.select(spot_signatures.signatures(F.col("text")).alias("spots")))
+    assert plan.count("regexp_extract_all(") == 1
+
+
 def test_signatures_of_endless_runs(spark):
     texts = ["the " * 100_000, "the of a " * 50_000 + "cat", "x" * 300_000, "the cat " * 50_000]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
