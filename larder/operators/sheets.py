validate_sale_rows: carry less through the product lookups

Symptom: Checking uploaded sales rows cost more CPU and shuffle per row as tables grew.
Evidence: On larger tables both product lookups sort and shuffle the rows. The name to look up was an expression in the join, worked out again while sorting, and all texts of a row went through both shuffles.
Fix: The looked-up name and what a row fails by itself become columns before the joins, so the texts stay behind when only the code is asked for.
Effect: at 1 GB of input CPU 516 -> 526 s, shuffle 0.90 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 191 -> 176 MB; at 6 GB of input CPU 2030 -> 1612 s, shuffle 7.41 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 2.03 GB, longest task 37 -> 29 s, peak JVM execution memory of a task 539 -> 453 MB; with hot keys, at 1 GB of input CPU 528 -> 509 s, shuffle 0.90 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 191 -> 176 MB.

@@ -239,15 +239,18 @@ def validate_sale_rows(parsed: DataFrame, products: DataFrame) -> DataFrame:
     alone with the stock as given."""
     index = product_name_index(products).select("name_key", "product_id")
     stock = products.select(F.col("product_id").alias("_pid"), F.col("quantity").alias("_stock"))
-    lookup = F.lower(trim_ws(F.col("product_name")))
-    j = (parsed.join(index, lookup == F.col("name_key"), "left").drop("name_key")
+    # What a row fails by itself and the name to look up are settled before the joins. They then carry short columns in
+    # place of the texts, and the sort before a join doesn't work the name out again whenever it compares two rows.
+    failed = (F.when(F.col("sale_date").isNull() | F.col("product_name").isNull() | F.col("quantity").isNull(), "missing")
+              .when(F.col("sale_day").isNull(), "bad_date"))
+    rows = parsed.withColumns({"_lookup": F.lower(trim_ws(F.col("product_name"))), "_failed": failed})
+    j = (rows.join(index, F.col("_lookup") == F.col("name_key"), "left").drop("_lookup", "name_key")
          .join(stock, F.col("product_id") == F.col("_pid"), "left"))
-    code = (F.when(F.col("sale_date").isNull() | F.col("product_name").isNull() | F.col("quantity").isNull(), "missing")
-            .when(F.col("sale_day").isNull(), "bad_date")
+    code = (F.when(F.col("_failed").isNotNull(), F.col("_failed"))
             .when(F.col("product_id").isNull(), "unknown_product")
             .when(F.coalesce(F.col("qty") <= 0, F.lit(True)), "bad_quantity")
             .when(F.col("qty") > F.col("_stock").cast("double"), "insufficient_stock"))
-    return j.withColumn("code", code).drop("_pid", "_stock")
+    return j.withColumn("code", code).drop("_failed", "_pid", "_stock")
 
 
 def group_sale_rows(checked: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Workbook row handling on small sheets built here, including odd rows."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
@@ -107,6 +108,27 @@ def test_aliases_parse_validate_group(spark, sf0001):
     assert orders == {("auto_2024-01-05_0", 1, 2), ("R1", 1, 9)}
 
 
+def test_sale_rows_look_up_a_name_worked_out_before_the_join(spark):
+    day = dt.date(2024, 3, 1)
+    parsed = spark.createDataFrame(
+        [("a", 2, "x", " MILK ", "1", day, 1.0), ("a", 2, "x", " MILK ", "1", day, 1.0), ("a", 3, "x", None, "1", day, 1.0),
+         ("a", 4, "x", "milk", "1", None, 1.0), ("a", 5, "x", "tea", "0", day, 0.0), (None, None, "x", "Egg", "9", day, 9.0),
+         ("a", 6, "x", "egg", "-", day, None), ("a", 7, None, "tea", None, None, None), ("a", 8, "x", "nameless", "1", day, 1.0)],
+        "file string, sheet_row int, sale_date string, product_name string, quantity string, sale_day date, qty double")
+    # Product 2 is stored twice, and its name belongs to product 3 too.
+    products = spark.createDataFrame([(1, "Milk "), (2, "egg"), (2, "egg"), (3, "EGG"), (4, None), (None, "nameless")],
+                                     "product_id long, name string").withColumn("quantity", F.lit(5).cast("decimal(18,2)"))
+    checked = sheets.validate_sale_rows(parsed, products)
+    assert checked.columns == [*parsed.columns, "product_id", "code"]
+    found = Counter((r.file, r.sheet_row, r.product_id, r.code) for r in checked.collect())
+    assert found == Counter({
+        ("a", 2, 1, None): 2, ("a", 3, None, "missing"): 1, ("a", 4, 1, "bad_date"): 1, ("a", 5, None, "unknown_product"): 1,
+        (None, None, 2, "insufficient_stock"): 2, ("a", 6, 2, "bad_quantity"): 2, ("a", 7, None, "missing"): 1,
+        ("a", 8, None, "unknown_product"): 1})
+    joins = [line for line in checked._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert len(joins) == 2 and not any("regexp_replace" in line for line in joins)
+
+
 def test_group_blocks_count_rejected_rows(spark):
     files = files_df(spark, [("s.xlsx", "sales", 1)])
     products = spark.createDataFrame([(1, "Tea", "t", "box", D(100))], "product_id long, name string, category string,"
